@@ -12,6 +12,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_FORMAT = "1"
 
@@ -125,3 +126,21 @@ class Workspace:
         if self.has(name):
             return self.read(name)
         return self.write(build(), name)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A tiny DataFrame of literal rows, built on the JVM without a Python RDD.
+
+    ``schema`` is a DDL string such as ``"kind string, lambda double"``.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+
+    def one(values):
+        return spark.range(1).select(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(fields, values)])
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(t).alias(n) for n, t in fields])
+    out = one(rows[0])
+    for r in rows[1:]:
+        out = out.unionByName(one(r))
+    return out
