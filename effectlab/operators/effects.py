@@ -100,7 +100,7 @@ def fit_mean(train: DataFrame, target: str) -> tuple[float, int]:
     return (float(row["mu"]) if row["mu"] is not None else float("nan")), int(row["n"])
 
 
-def fit_effects(train: DataFrame, target: str, stages: Sequence[Stage | str],
+def fit_effects(train: DataFrame | None, target: str, stages: Sequence[Stage | str],
                 penalties: Sequence[float] = (0.0,), store: Workspace | None = None,
                 name: str = "effects") -> EffectsFit:
     """Fit the stages in order on ``train``; ``mu`` is never shrunk.

@@ -84,15 +84,29 @@ def shrunk_effect(spark: SparkSession, data_dir: str, penalty: float = 3.0) -> D
 # ------------------------------------------------------------ six-stage model
 
 
-def fit_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six sequential stages on the training rows, each stage's table stored.
+def model_store(spark: SparkSession, data_dir: str) -> Workspace:
+    """Where the six-stage model of the tables below ``data_dir`` is stored.
 
-    The store is named after the source files, so a run stopped part way
-    resumes from the last finished stage instead of starting over.
+    The folder is named after the source files, so the same tables always
+    find the same stored model and a changed table gets a new one.
     """
-    ws = build_working_set(spark, data_dir)
-    store = Workspace.stable(spark, "effects-model", *source_fingerprint(spark, data_dir))
-    return effect_rows(fit_team_model(ws, store=store))
+    return Workspace.stable(spark, "effects-model", *source_fingerprint(spark, data_dir))
+
+
+def stored_team_model(spark: SparkSession, data_dir: str) -> EffectsFit:
+    """The stored six-stage model, fitted first if an earlier run did not finish it.
+
+    A stopped fit resumes from its last finished stage.
+    """
+    store = model_store(spark, data_dir)
+    if store.has(f"effects/stage={len(STAGE_KEYS)}"):
+        return fit_effects(None, TARGET, team_stages(), store=store, name="effects")
+    return fit_team_model(build_working_set(spark, data_dir), store=store)
+
+
+def fit_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six sequential stages on the training rows, each stage's table stored."""
+    return effect_rows(stored_team_model(spark, data_dir))
 
 
 def effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
