@@ -48,6 +48,17 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys, beside the sized ones."""
+    folder = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to TEST_DATA_DIR")
+    return folder
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
