@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.session import Workspace
+from effectlab.session import Workspace, fingerprint
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def fit_mean(train: DataFrame, target: str) -> tuple[float, int]:
     return (float(row["mu"]) if row["mu"] is not None else float("nan")), int(row["n"])
 
 
-def fit_effects(train: DataFrame | None, target: str, stages: Sequence[Stage | str],
+def fit_effects(train: DataFrame, target: str, stages: Sequence[Stage | str],
                 penalties: Sequence[float] = (0.0,), store: Workspace | None = None,
                 name: str = "effects") -> EffectsFit:
     """Fit the stages in order on ``train``; ``mu`` is never shrunk.
@@ -110,6 +110,10 @@ def fit_effects(train: DataFrame | None, target: str, stages: Sequence[Stage | s
     """
     stage_list = [s if isinstance(s, Stage) else Stage(s) for s in stages]
     pens = tuple(float(p) for p in penalties)
+    if store is not None:
+        # A stored fit is only reused for the same stages, cohorts and penalties.
+        spec = [(s.key, None if s.where is None else str(s.where), s.subtract) for s in stage_list]
+        name = f"{name}-{fingerprint(target, spec, pens)}"
     if store is not None and store.has(f"{name}/stage=0"):
         head = store.read(f"{name}/stage=0").first()
         mu, n = float(head["mu"]), int(head["n"])

@@ -23,6 +23,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from effectlab.session import Workspace
+
 
 @dataclass
 class SvrFit:
@@ -65,61 +67,103 @@ def standardise_stats(df: DataFrame, columns: Sequence[str], weight: Column, gro
     return out
 
 
-def _sums(df, features, target, stats, theta, eps, delta, weight, group):
-    groups = list(theta)
+STEP_LENGTHS = tuple(0.5 ** i for i in range(12))
+
+
+def _standardised(df, features, target, stats, group, weight):
+    """Weight, standardised features and target, one projection over the rows."""
+    groups = list(stats)
+    keep = [group] if group else []
     z = []
     for f in features:
         mean = _per_group({g: stats[g][f][0] for g in groups}, group)
         sd = _per_group({g: stats[g][f][1] for g in groups}, group)
-        z.append((F.col(f).cast("double") - mean) / sd)
+        z.append(((F.col(f).cast("double") - mean) / sd).alias(f"_z{len(z)}"))
     ym = _per_group({g: stats[g][target][0] for g in groups}, group)
     ys = _per_group({g: stats[g][target][1] for g in groups}, group)
-    y = (F.col(target).cast("double") - ym) / ys
-    k = len(features) + 1
-    keep = [group] if group else []
-    # Each stage is its own projection so that no expression is copied into its users.
-    staged = df.select(*keep, weight.alias("_w"), *[zi.alias(f"_z{i}") for i, zi in enumerate(z)], y.alias("_y"))
-    fit = _per_group({g: theta[g][-1] for g in groups}, group)
-    for i in range(len(z)):
-        fit = fit + _per_group({g: theta[g][i] for g in groups}, group) * F.col(f"_z{i}")
-    staged = staged.withColumn("_r", F.col("_y") - fit)
-    staged = staged.withColumns({"_u": F.abs(F.col("_r")) - F.lit(eps), "_sg": F.signum(F.col("_r"))})
+    return df.select(*keep, weight.alias("_w"), *z, ((F.col(target).cast("double") - ym) / ys).alias("_y"))
+
+
+def _candidate_column(candidates, group, n_features):
+    """Per row, the array of candidate parameter vectors of the row's group."""
+    def arr(values):
+        return F.array(*[F.struct(F.lit(c).alias("c"), *[F.lit(float(v)).alias(f"t{i}") for i, v in enumerate(t)])
+                         for c, t in enumerate(values)])
+
+    groups = list(candidates[0])
+    if group is None:
+        return arr([cand[None] for cand in candidates])
+    pairs = []
+    for g in groups:
+        pairs += [F.lit(g), arr([cand[g] for cand in candidates])]
+    return F.element_at(F.create_map(*pairs), F.col(group))
+
+
+def _sums(staged, n_features, candidates, eps, delta, group):
+    """Smoothed loss, exact loss, gradient and Hessian sums at every candidate, in one aggregate.
+
+    ``candidates`` is a list of ``{group: theta}``.  Each row is paired with
+    the (few) candidates of its group by exploding a literal array, and one
+    aggregate grouped by candidate computes all sums.  Returns, per group,
+    one ``(loss, exact, grad, hess)`` tuple per candidate.
+    """
+    k = n_features + 1
+    keys = [group] if group else []
+    xs = [F.col(f"_z{i}") for i in range(n_features)] + [F.lit(1.0)]
+    rows = staged.withColumn("_t", F.explode(_candidate_column(candidates, group, n_features)))
+    fit = F.col(f"_t.t{n_features}")
+    for i in range(n_features):
+        fit = fit + F.col(f"_t.t{i}") * xs[i]
+    rows = rows.select(*keys, "_w", *[f"_z{i}" for i in range(n_features)], F.col("_t.c").alias("_c"),
+                       (F.col("_y") - fit).alias("_r"))
+    rows = rows.withColumns({"_u": F.abs(F.col("_r")) - F.lit(eps), "_sg": F.signum(F.col("_r"))})
     u = F.col("_u")
     quad = (u > 0) & (u <= F.lit(delta))
     lin = u > F.lit(delta)
-    staged = staged.withColumns({
-        "_loss": F.when(quad, u * u / F.lit(2 * delta)).when(lin, u - F.lit(delta / 2)).otherwise(F.lit(0.0)),
-        "_slope": F.when(quad, u / F.lit(delta)).when(lin, F.lit(1.0)).otherwise(F.lit(0.0)) * F.col("_sg"),
-        "_curv": F.when(quad, F.lit(1.0 / delta)).otherwise(F.lit(0.0)),
-        "_exact": F.greatest(u, F.lit(0.0)),
+    rows = rows.withColumns({
+        "_l": F.when(quad, u * u / F.lit(2 * delta)).when(lin, u - F.lit(delta / 2)).otherwise(F.lit(0.0)),
+        "_g": F.when(quad, u / F.lit(delta)).when(lin, F.lit(1.0)).otherwise(F.lit(0.0)) * F.col("_sg"),
+        "_h": F.when(quad, F.lit(1.0 / delta)).otherwise(F.lit(0.0)),
+        "_e": F.greatest(u, F.lit(0.0)),
     })
     w = F.col("_w")
-    xs = [F.col(f"_z{i}") for i in range(len(z))] + [F.lit(1.0)]
-    aggs = [F.sum(w * F.col("_loss")).alias("loss"), F.sum(w * F.col("_exact")).alias("exact")]
-    aggs += [F.sum(w * F.col("_slope") * xs[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(w * F.col("_curv") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-    df = staged
-    out = {}
-    for g, row in _collect(df, group, aggs).items():
+    aggs = [F.sum(w * F.col("_l")).alias("loss"), F.sum(w * F.col("_e")).alias("exact")]
+    aggs += [F.sum(w * F.col("_g") * xs[i]).alias(f"g{i}") for i in range(k)]
+    aggs += [F.sum(w * F.col("_h") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    collected = rows.groupBy(*keys, "_c").agg(*aggs).collect()  # groups x candidates rows
+    out = {g: [None] * len(candidates) for g in candidates[0]}
+    for row in collected:
         grad = np.array([row[f"g{i}"] or 0.0 for i in range(k)])
         hess = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
                 hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
-        out[g] = (float(row["loss"] or 0.0), float(row["exact"] or 0.0), grad, hess)
+        g = row[group] if group else None
+        out[g][row["_c"]] = (float(row["loss"] or 0.0), float(row["exact"] or 0.0), grad, hess)
     return out
 
 
 def fit_linear_svr_groups(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
                           epsilon: float = 0.1, weight: str | None = None, group: str | None = None,
-                          deltas: Sequence[float] = (1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-7),
-                          max_steps: int = 12, tol: float = 1e-10) -> dict:
-    """One :class:`SvrFit` per group value (key ``None`` without a group)."""
+                          deltas: Sequence[float] = (1e-1, 1e-3, 1e-6),
+                          max_steps: int = 30, tol: float = 1e-10) -> dict:
+    """One :class:`SvrFit` per group value (key ``None`` without a group).
+
+    Each Newton iteration is one Spark aggregate: it evaluates the smoothed
+    objective, gradient and Hessian at every step length of a halving line
+    search at once, and the longest step that lowers the objective is taken.
+    """
     w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
-    cols = list(features) + [target] + ([group] if group else [])
-    data = df.select(*cols, w.alias("_w")).where(F.col("_w") > 0)
+    keys = ([group] if group else []) + list(features) + [target]
+    # Equal rows are collapsed into one weighted row and the result is written
+    # once: every Newton step then scans a table bounded by the number of
+    # distinct (features, target) values instead of all training rows.
+    collapsed = (df.select(*keys, w.alias("_w")).where(F.col("_w") > 0)
+                 .groupBy(*keys).agg(F.sum("_w").alias("_w")))
+    data = Workspace.fresh(df.sparkSession, "svr").write(collapsed, "points")
     wcol = F.col("_w")
     stats = standardise_stats(data, list(features) + [target], wcol, group)
+    staged = _standardised(data, features, target, stats, group, wcol)
     k = len(features) + 1
     reg = np.eye(k)
     reg[-1, -1] = 0.0
@@ -127,43 +171,39 @@ def fit_linear_svr_groups(df: DataFrame, features: Sequence[str], target: str, c
     def objective(t, loss):
         return 0.5 * float(t[:-1] @ t[:-1]) + cost * loss
 
+    def newton(t, grad, hess):
+        return np.linalg.solve(reg + cost * hess + 1e-12 * np.eye(k), reg @ t - cost * grad)
+
     theta = {g: np.zeros(k) for g in stats}
+    state: dict = {}
     steps = 0
-    state = {}
     for delta in deltas:
-        sums = _sums(data, features, target, stats, theta, epsilon, delta, wcol, group)
+        current = _sums(staged, len(features), [theta], epsilon, delta, group)
         steps += 1
-        state = {g: (objective(theta[g], s[0]),) + s for g, s in sums.items()}
+        state = {g: (objective(theta[g], v[0][0]),) + v[0] for g, v in current.items()}
         active = set(theta)
-        alpha = {g: 1.0 for g in theta}
-        direction = {}
-        for g in active:
-            _, _, _, grad, hess = state[g]
-            direction[g] = np.linalg.solve(reg + cost * hess + 1e-12 * np.eye(k), reg @ theta[g] - cost * grad)
-        for _ in range(max_steps * 8):
+        for _ in range(max_steps):
             if not active:
                 break
-            trial = dict(theta)
-            for g in active:
-                trial[g] = theta[g] - alpha[g] * direction[g]
-            sums = _sums(data, features, target, stats, trial, epsilon, delta, wcol, group)
+            direction = {g: newton(theta[g], state[g][3], state[g][4]) for g in active}
+            candidates = [{g: (theta[g] - a * direction[g] if g in active else theta[g]) for g in theta}
+                          for a in STEP_LENGTHS]
+            results = _sums(staged, len(features), candidates, epsilon, delta, group)
             steps += 1
             for g in list(active):
-                t_obj = objective(trial[g], sums[g][0])
-                if t_obj <= state[g][0] + 1e-12 * max(1.0, abs(state[g][0])):
-                    moved = np.max(np.abs(trial[g] - theta[g]))
-                    theta[g] = trial[g]
-                    state[g] = (t_obj,) + sums[g]
-                    _, _, _, grad, hess = state[g]
-                    direction[g] = np.linalg.solve(reg + cost * hess + 1e-12 * np.eye(k),
-                                                   reg @ theta[g] - cost * grad)
-                    alpha[g] = 1.0
-                    if moved < tol:
-                        active.discard(g)
+                base = state[g][0]
+                for c, a in enumerate(STEP_LENGTHS):
+                    trial = candidates[c][g]
+                    t_obj = objective(trial, results[g][c][0])
+                    if t_obj <= base + 1e-12 * max(1.0, abs(base)):
+                        moved = float(np.max(np.abs(trial - theta[g])))
+                        theta[g] = trial
+                        state[g] = (t_obj,) + results[g][c]
+                        if moved < tol or base - t_obj <= 1e-13 * max(1.0, abs(base)):
+                            active.discard(g)
+                        break
                 else:
-                    alpha[g] *= 0.5
-                    if alpha[g] < 1e-6:
-                        active.discard(g)
+                    active.discard(g)
     fits = {}
     for g, t in theta.items():
         my, sy = stats[g][target]

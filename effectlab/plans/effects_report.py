@@ -98,10 +98,7 @@ def stored_team_model(spark: SparkSession, data_dir: str) -> EffectsFit:
 
     A stopped fit resumes from its last finished stage.
     """
-    store = model_store(spark, data_dir)
-    if store.has(f"effects/stage={len(STAGE_KEYS)}"):
-        return fit_effects(None, TARGET, team_stages(), store=store, name="effects")
-    return fit_team_model(build_working_set(spark, data_dir), store=store)
+    return fit_team_model(build_working_set(spark, data_dir), store=model_store(spark, data_dir))
 
 
 def fit_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:

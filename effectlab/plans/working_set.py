@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from effectlab.operators.prepare import joined_rows
 from effectlab.operators.split import coverage_labels, nested_split
-from effectlab.session import Workspace
-from effectlab.sources.readers import read_source
+from effectlab.session import Workspace, file_signature
+from effectlab.sources.readers import read_source, source_path
 
 TARGET = "PTS_spread"
 ROW_KEY = "row_key"
@@ -80,15 +80,26 @@ def label_rows(joined: DataFrame, workspace: Workspace, seed: int = SEED,
     return coverage_labels(sets, COVERAGE_KEYS).drop("set")
 
 
+def source_signature(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """Size and modification time of the two tables the working set reads."""
+    return tuple(file_signature(spark, source_path(data_dir, t)) for t in ("games", "games_details"))
+
+
 def build_working_set(spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
                       seed: int = SEED, p: float = HOLDOUT_SHARE) -> WorkingSet:
-    """Read ``games`` and ``games_details`` below ``data_dir`` and build the labelled rows."""
-    ws = workspace or Workspace.fresh(spark, "working-set")
+    """Read ``games`` and ``games_details`` below ``data_dir`` and build the labelled rows.
+
+    The labelled rows are stored in a folder named after the source files,
+    the seed and the share, so every job on the same tables reads the same
+    stored working set, and a job stopped part way resumes from the last
+    table it finished.  Changed source files get a new folder.
+    """
+    ws = workspace or Workspace.stable(spark, "working-set", seed, p, *source_signature(spark, data_dir))
     if ws.has("working_set"):
         return WorkingSet(ws.read("working_set"), ws)
     games = read_source(spark, data_dir, "games")
     details = read_source(spark, data_dir, "games_details")
-    joined = ws.write(joined_rows(games, details), "joined")
+    joined = ws.reuse_or_write("joined", lambda: joined_rows(games, details))
     labelled = label_rows(joined, ws, seed, p)
     return WorkingSet(ws.write(labelled, "working_set"), ws)
 
