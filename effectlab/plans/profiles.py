@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.operators.profile import daily_means, distinct_with_null, histogram as bin_counts, moments
 from effectlab.operators.profile import side_profile as side_moments
+from effectlab.operators.smooth import trend
 from effectlab.plans.working_set import TARGET, build_working_set, cohort_predicate
 
 SET_NAMES = ("pool", "train", "test", "validation")
@@ -149,3 +152,24 @@ def approx_spread_quartiles(spark: SparkSession, data_dir: str, accuracy: int =
                       F.min(y).alias("lo"), F.max(y).alias("hi"))
     return totals.select(F.expr("stack(5, 0.0D, lo, 0.25D, q[0], 0.5D, q[1], 0.75D, q[2], 1.0D, hi)"
                                 " as (probability, value)"))
+
+
+# Series smoothed over the game date, with the names they are reported under.
+TREND_SERIES = {"home_win_rate": "HOME_TEAM_WINS", "pts_spread": TARGET, "fg_pct_spread": "FG_PCT_spread"}
+
+
+def trend_smooth(spark: SparkSession, data_dir: str, points: int = 80, level: float = 0.95) -> DataFrame:
+    """Smoothed trend over date of three training-row series, with a pointwise band.
+
+    The training rows are summed into date bins on the executors (a bounded
+    table of per-bin counts and sums); a local regression (span 0.75,
+    degree 2) over those bins is evaluated at ``points`` evenly spaced dates.
+    """
+    train = build_working_set(spark, data_dir).train
+    x = F.unix_date(F.col("GAME_DATE_EST")).cast("double")
+    rows = []
+    for name, column in TREND_SERIES.items():
+        curve = trend(train.where(F.col("GAME_DATE_EST").isNotNull()), x, column, points=points, level=level)
+        rows += [(name, datetime.date(1970, 1, 1) + datetime.timedelta(days=float(d)), float(f), float(lo), float(hi))
+                 for d, f, lo, hi in zip(curve["x"], curve["fit"], curve["lo"], curve["hi"])]
+    return spark.createDataFrame(rows, "series string, GAME_DATE_EST date, fit double, lo double, hi double")
