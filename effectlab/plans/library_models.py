@@ -164,7 +164,8 @@ def forest_model(games: DataFrame, trees: int = 500, min_node: int = 5, seed: in
     forest = RandomForestRegressor(featuresCol="_features", labelCol="_label", numTrees=trees,
                                    featureSubsetStrategy="all", minInstancesPerNode=min_node,
                                    maxDepth=max_depth, maxBins=max_bins, subsamplingRate=1.0,
-                                   bootstrap=True, seed=seed, **({"weightCol": weight} if weight else {}))
+                                   bootstrap=True, seed=seed, cacheNodeIds=True,
+                                   **({"weightCol": weight} if weight else {}))
     return assembler, forest.fit(data)
 
 
