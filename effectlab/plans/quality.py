@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from effectlab.operators.quality import box_score_mismatches, duplicate_report, latest_report, orphans, split_valid
 from effectlab.session import Workspace
@@ -43,33 +44,53 @@ def detail_box_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 class GameTable:
     """A stored table with one row per game id, updated by merging batches.
 
-    Every merge writes a new version folder and then records its number in
-    a small pointer table, so a reader never sees a half-written version and
-    a failed merge leaves the previous version in place.
+    Rows are spread over ``buckets`` folders by a hash of the game id.  A
+    merge reads and rewrites only the buckets its batch touches, writes them
+    under a new version number, and then replaces a small pointer table that
+    names the current version of every bucket.  A reader never sees a
+    half-written bucket, a failed merge leaves the previous versions in
+    place, and replaying a batch gives the same rows again.
     """
 
-    def __init__(self, workspace: Workspace, name: str = "latest_games"):
+    def __init__(self, workspace: Workspace, name: str = "latest_games", buckets: int = 16):
         self.ws = workspace
         self.name = name
+        self.buckets = buckets
 
-    def _version(self) -> int:
+    def _bucket(self, key: str = "GAME_ID"):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+
+    def _pointer(self) -> dict[int, int]:
         pointer = f"{self.name}/_current"
         if not self.ws.has(pointer):
-            return 0
-        return int(self.ws.read(pointer).first()["version"])
+            return {}
+        return {r["bucket"]: r["version"] for r in self.ws.read(pointer).collect()}  # at most `buckets` rows
+
+    def _paths(self, pointer: dict[int, int], buckets) -> list[str]:
+        return [self.ws.path(f"{self.name}/v={pointer[b]}/_bucket={b}") for b in sorted(buckets) if b in pointer]
 
     def read(self) -> DataFrame | None:
-        v = self._version()
-        return None if v == 0 else self.ws.read(f"{self.name}/v={v}")
+        pointer = self._pointer()
+        if not pointer:
+            return None
+        return self.ws.spark.read.parquet(*self._paths(pointer, pointer))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        current = self.read()
-        rows = batch if current is None else current.unionByName(batch)
-        v = self._version() + 1
-        merged = self.ws.write(latest_report(rows), f"{self.name}/v={v}")
+        pointer = self._pointer()
+        tagged = batch.withColumn("_bucket", self._bucket())
+        touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]  # at most `buckets` values
+        rows = batch
+        old = self._paths(pointer, touched)
+        if old:
+            rows = self.ws.spark.read.schema(batch.schema).parquet(*old).select(*batch.columns).unionByName(batch)
+        version = max(pointer.values(), default=0) + 1
+        merged = latest_report(rows).withColumn("_bucket", self._bucket())
+        merged.write.partitionBy("_bucket").parquet(self.ws.path(f"{self.name}/v={version}"))
+        pointer.update({b: version for b in touched})
         spark = self.ws.spark
-        self.ws.write(spark.range(1).selectExpr(f"{v} AS version"), f"{self.name}/_current")
-        return merged
+        self.ws.write(spark.createDataFrame(sorted(pointer.items()), "bucket int, version long"),
+                      f"{self.name}/_current")
+        return self.read()
 
 
 def latest_games(spark: SparkSession, data_dir: str) -> DataFrame:
