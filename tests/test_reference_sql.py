@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from effectlab.plans import effects_report as er
 from effectlab.plans import working_set as wsm
 from effectlab.plans import splits
