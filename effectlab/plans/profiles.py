@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from effectlab.operators.profile import daily_means, distinct_with_null, histogram as bin_counts, moments
 from effectlab.operators.profile import side_profile as side_moments
 from effectlab.operators.smooth import trend
-from effectlab.plans.working_set import TARGET, build_working_set, cohort_predicate
+from effectlab.plans.working_set import TARGET, WORKING_SET_CTES, build_working_set, cohort_predicate
 
 SET_NAMES = ("pool", "train", "test", "validation")
 PROFILED_MEASURES = ("PTS", "FG_PCT", "FG3_PCT", "FT_PCT", "REB")
@@ -173,3 +173,38 @@ def trend_smooth(spark: SparkSession, data_dir: str, points: int = 80, level: fl
         rows += [(name, datetime.date(1970, 1, 1) + datetime.timedelta(days=float(d)), float(f), float(lo), float(hi))
                  for d, f, lo, hi in zip(curve["x"], curve["fit"], curve["lo"], curve["hi"])]
     return spark.createDataFrame(rows, "series string, GAME_DATE_EST date, fit double, lo double, hi double")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same profiles over the working-set common table
+# expressions; the tests compare them with the DataFrame jobs above.
+
+_WS = "WITH " + WORKING_SET_CTES
+
+SPLIT_SIZES_SQL = _WS + """
+SELECT s.set_name, CAST(count(w.split) AS BIGINT) AS rows
+FROM (VALUES ('pool'), ('train'), ('test'), ('validation')) s(set_name)
+LEFT JOIN working_set w
+  ON (s.set_name = 'pool' AND w.split <> 'validation') OR s.set_name = w.split
+GROUP BY s.set_name"""
+
+TARGET_MOMENTS_SQL = _WS + """
+SELECT CAST(count(*) AS BIGINT) AS n, avg(CAST(PTS_spread AS DOUBLE)) AS mean,
+       stddev_samp(CAST(PTS_spread AS DOUBLE)) AS sd
+FROM working_set WHERE split = 'train'"""
+
+WIN_LOSS_TALLY_SQL = _WS + """
+SELECT CAST(coalesce(sum(HOME_TEAM_WINS), 0) AS BIGINT) AS win,
+       CAST(count(*) - coalesce(sum(HOME_TEAM_WINS), 0) AS BIGINT) AS loss
+FROM working_set WHERE split <> 'validation' AND PTS >= 40"""
+
+SEASON_HOME_WIN_RATE_SQL = _WS + """
+SELECT SEASON, CAST(count(*) AS BIGINT) AS n, avg(CAST(HOME_TEAM_WINS AS DOUBLE)) AS home_win_rate
+FROM working_set WHERE split = 'train' GROUP BY SEASON"""
+
+COHORT_FILTER_SQL = _WS + """
+SELECT row_key, split, GAME_ID, GAME_DATE_EST, SEASON, HOME_TEAM_ID, VISITOR_TEAM_ID, PTS_home, PTS_away,
+       HOME_TEAM_WINS, PTS_spread, FG_PCT_spread, FT_PCT_spread, FG3_PCT_spread, AST_spread, REB_spread,
+       PLAYER_ID, PTS, FG3_PCT, FT_PCT
+FROM working_set WHERE PTS >= 40 AND HOME_TEAM_WINS = 1"""

@@ -11,7 +11,7 @@ import pytest
 from rowcompare import assert_same_rows
 from effectlab.plans import effects_report as er
 from effectlab.plans import working_set as wsm
-from effectlab.plans import splits
+from effectlab.plans import profiles, splits
 
 CASES = {
     "working_set": (splits.build_working_set_rows, wsm.WORKING_SET_SQL),
@@ -34,6 +34,11 @@ CASES = {
     "final_validation": (er.final_validation, er.FINAL_VALIDATION_SQL),
     "final_validation_refit": (er.final_validation_refit, er.FINAL_VALIDATION_REFIT_SQL),
     "tune_and_validate": (er.tune_and_validate, er.TUNE_AND_VALIDATE_SQL),
+    "split_sizes": (profiles.split_sizes, profiles.SPLIT_SIZES_SQL),
+    "target_moments": (profiles.target_moments, profiles.TARGET_MOMENTS_SQL),
+    "win_loss_tally": (profiles.win_loss_tally, profiles.WIN_LOSS_TALLY_SQL),
+    "season_home_win_rate": (profiles.season_home_win_rate, profiles.SEASON_HOME_WIN_RATE_SQL),
+    "cohort_filter": (profiles.cohort_filter, profiles.COHORT_FILTER_SQL),
 }
 
 
@@ -44,7 +49,8 @@ def test_smallest_tables(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["working_set", "effects_fit", "effects_ladder", "penalty_sweep",
-                                  "unseen_key_counts", "tune_and_validate"])
+                                  "unseen_key_counts", "tune_and_validate", "split_sizes",
+                                  "win_loss_tally", "cohort_filter"])
 def test_tables_with_nulls_and_repeats(spark, odd, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd), sql, odd)
