@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from effectlab.operators.prepare import (detail_join as join_details, drop_incomplete as drop_rows_with_missing,
                                          null_audit as audit_nulls, null_counts as count_nulls,
                                          paired_spreads as spreads_of, prepare_games as complete_games)
+from effectlab.plans.working_set import WORKING_SET_CTES
 from effectlab.session import Workspace
 from effectlab.sources.readers import read_source
 from effectlab.sources.schemas import SOURCES
@@ -61,3 +62,22 @@ def detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_source(spark, data_dir, "games_details"))
     return joined.select("GAME_ID", "PTS_spread", "HOME_TEAM_WINS", "PLAYER_ID", "TEAM_ID", "PTS",
                          "FG3_PCT", "FT_PCT")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results; the tests compare them with the jobs above.
+
+PAIRED_SPREADS_SQL = """
+SELECT GAME_ID, HOME_TEAM_WINS, PTS_home - PTS_away AS PTS_spread, FG_PCT_home - FG_PCT_away AS FG_PCT_spread,
+       FT_PCT_home - FT_PCT_away AS FT_PCT_spread, FG3_PCT_home - FG3_PCT_away AS FG3_PCT_spread,
+       AST_home - AST_away AS AST_spread, REB_home - REB_away AS REB_spread
+FROM games"""
+
+DROP_INCOMPLETE_SQL = "WITH " + WORKING_SET_CTES + """
+SELECT * EXCLUDE (PTS_spread, FG_PCT_spread, FT_PCT_spread, FG3_PCT_spread, AST_spread, REB_spread)
+FROM complete"""
+
+DETAIL_JOIN_SQL = "WITH " + WORKING_SET_CTES + """
+SELECT c.GAME_ID, c.PTS_spread, c.HOME_TEAM_WINS, d.PLAYER_ID, d.TEAM_ID, d.PTS, d.FG3_PCT, d.FT_PCT
+FROM complete c LEFT JOIN games_details d ON c.GAME_ID = d.GAME_ID"""

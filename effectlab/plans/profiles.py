@@ -208,3 +208,12 @@ SELECT row_key, split, GAME_ID, GAME_DATE_EST, SEASON, HOME_TEAM_ID, VISITOR_TEA
        HOME_TEAM_WINS, PTS_spread, FG_PCT_spread, FT_PCT_spread, FG3_PCT_spread, AST_spread, REB_spread,
        PLAYER_ID, PTS, FG3_PCT, FT_PCT
 FROM working_set WHERE PTS >= 40 AND HOME_TEAM_WINS = 1"""
+
+HIGH_SCORERS_SQL = _WS + """
+SELECT GAME_DATE_EST, PTS, HOME_TEAM_WINS FROM working_set WHERE split <> 'validation' AND PTS >= 40"""
+
+DISTINCT_COUNTS_SQL = _WS + """
+SELECT CAST(count(DISTINCT SEASON) + max(CASE WHEN SEASON IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS seasons,
+       CAST(count(DISTINCT HOME_TEAM_ID) + max(CASE WHEN HOME_TEAM_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS home_teams
+FROM working_set WHERE split <> 'validation'"""

@@ -97,3 +97,9 @@ def latest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games table merged into a one-row-per-game table (final reports win)."""
     table = GameTable(Workspace.fresh(spark, "latest-games"))
     return table.merge(read_source(spark, data_dir, "games"))
+
+
+# DuckDB statement of the orphan report; the tests compare it with the job above.
+ORPHAN_DETAILS_SQL = """
+SELECT d.GAME_ID, d.TEAM_ID, d.PLAYER_ID FROM games_details d
+WHERE NOT EXISTS (SELECT 1 FROM games g WHERE g.GAME_ID = d.GAME_ID)"""

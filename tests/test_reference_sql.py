@@ -11,7 +11,7 @@ import pytest
 from rowcompare import assert_same_rows
 from effectlab.plans import effects_report as er
 from effectlab.plans import working_set as wsm
-from effectlab.plans import profiles, splits
+from effectlab.plans import preparation, profiles, quality, splits
 
 CASES = {
     "working_set": (splits.build_working_set_rows, wsm.WORKING_SET_SQL),
@@ -39,6 +39,12 @@ CASES = {
     "win_loss_tally": (profiles.win_loss_tally, profiles.WIN_LOSS_TALLY_SQL),
     "season_home_win_rate": (profiles.season_home_win_rate, profiles.SEASON_HOME_WIN_RATE_SQL),
     "cohort_filter": (profiles.cohort_filter, profiles.COHORT_FILTER_SQL),
+    "high_scorers": (profiles.high_scorers, profiles.HIGH_SCORERS_SQL),
+    "distinct_counts": (profiles.distinct_counts, profiles.DISTINCT_COUNTS_SQL),
+    "paired_spreads": (preparation.paired_spreads, preparation.PAIRED_SPREADS_SQL),
+    "drop_incomplete": (preparation.drop_incomplete, preparation.DROP_INCOMPLETE_SQL),
+    "detail_join": (preparation.detail_join, preparation.DETAIL_JOIN_SQL),
+    "orphan_details": (quality.orphan_details, quality.ORPHAN_DETAILS_SQL),
 }
 
 
@@ -50,7 +56,8 @@ def test_smallest_tables(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["working_set", "effects_fit", "effects_ladder", "penalty_sweep",
                                   "unseen_key_counts", "tune_and_validate", "split_sizes",
-                                  "win_loss_tally", "cohort_filter"])
+                                  "win_loss_tally", "cohort_filter", "paired_spreads", "drop_incomplete",
+                                  "detail_join", "distinct_counts", "orphan_details"])
 def test_tables_with_nulls_and_repeats(spark, odd, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd), sql, odd)
