@@ -81,3 +81,17 @@ FROM complete"""
 DETAIL_JOIN_SQL = "WITH " + WORKING_SET_CTES + """
 SELECT c.GAME_ID, c.PTS_spread, c.HOME_TEAM_WINS, d.PLAYER_ID, d.TEAM_ID, d.PTS, d.FG3_PCT, d.FT_PCT
 FROM complete c LEFT JOIN games_details d ON c.GAME_ID = d.GAME_ID"""
+
+
+def _missing_sql(name: str, dtype) -> str:
+    test = f"{name} IS NULL"
+    if dtype.typeName() == "double":
+        test += f" OR isnan({name})"
+    return test
+
+
+# One branch per games column: rows where that column is missing, grouped by row identity.
+NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, GAME_ID, GAME_STATUS_TEXT, CAST(count(*) AS BIGINT) AS occurrences "
+    f"FROM games WHERE {_missing_sql(f.name, f.dataType)} GROUP BY GAME_ID, GAME_STATUS_TEXT"
+    for f in SOURCES["games"].fields)

@@ -217,3 +217,11 @@ SELECT CAST(count(DISTINCT SEASON) + max(CASE WHEN SEASON IS NULL THEN 1 ELSE 0
        CAST(count(DISTINCT HOME_TEAM_ID) + max(CASE WHEN HOME_TEAM_ID IS NULL THEN 1 ELSE 0 END) AS BIGINT)
          AS home_teams
 FROM working_set WHERE split <> 'validation'"""
+
+TEST_TRAIN_GAME_OVERLAP_SQL = _WS + """
+SELECT CAST(count(*) AS BIGINT) AS test_rows,
+       CAST(count(*) FILTER (WHERE GAME_ID IN (SELECT GAME_ID FROM working_set WHERE split = 'train')) AS BIGINT)
+         AS overlap_rows,
+       CAST(count(DISTINCT GAME_ID) FILTER (WHERE GAME_ID IN (SELECT GAME_ID FROM working_set WHERE split = 'train'))
+         AS BIGINT) AS overlap_games
+FROM working_set WHERE split = 'test'"""

@@ -45,6 +45,8 @@ CASES = {
     "drop_incomplete": (preparation.drop_incomplete, preparation.DROP_INCOMPLETE_SQL),
     "detail_join": (preparation.detail_join, preparation.DETAIL_JOIN_SQL),
     "orphan_details": (quality.orphan_details, quality.ORPHAN_DETAILS_SQL),
+    "null_audit": (preparation.null_audit, preparation.NULL_AUDIT_SQL),
+    "test_train_game_overlap": (profiles.test_train_game_overlap, profiles.TEST_TRAIN_GAME_OVERLAP_SQL),
 }
 
 
@@ -57,7 +59,8 @@ def test_smallest_tables(spark, sf001, name):
 @pytest.mark.parametrize("name", ["working_set", "effects_fit", "effects_ladder", "penalty_sweep",
                                   "unseen_key_counts", "tune_and_validate", "split_sizes",
                                   "win_loss_tally", "cohort_filter", "paired_spreads", "drop_incomplete",
-                                  "detail_join", "distinct_counts", "orphan_details"])
+                                  "detail_join", "distinct_counts", "orphan_details", "null_audit",
+                                  "test_train_game_overlap"])
 def test_tables_with_nulls_and_repeats(spark, odd, name):
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, odd), sql, odd)
