@@ -95,3 +95,10 @@ NULL_AUDIT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{f.name}' AS column_name, GAME_ID, GAME_STATUS_TEXT, CAST(count(*) AS BIGINT) AS occurrences "
     f"FROM games WHERE {_missing_sql(f.name, f.dataType)} GROUP BY GAME_ID, GAME_STATUS_TEXT"
     for f in SOURCES["games"].fields)
+
+# One branch per column of games and of games_details: missing values and the table's row count.
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {_missing_sql(f.name, f.dataType)}) AS BIGINT) AS nulls, "
+    f"CAST(count(*) AS BIGINT) AS rows FROM {table}"
+    for table in ("games", "games_details") for f in SOURCES[table].fields)
