@@ -225,3 +225,9 @@ SELECT CAST(count(*) AS BIGINT) AS test_rows,
        CAST(count(DISTINCT GAME_ID) FILTER (WHERE GAME_ID IN (SELECT GAME_ID FROM working_set WHERE split = 'train'))
          AS BIGINT) AS overlap_games
 FROM working_set WHERE split = 'test'"""
+
+# One branch per profiled measure and side over the training rows.
+SIDE_PROFILE_SQL = _WS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, '{side}' AS side, avg(CAST({m}_{side} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({m}_{side} AS DOUBLE)) AS sd FROM working_set WHERE split = 'train'"
+    for m in PROFILED_MEASURES for side in ("home", "away"))

@@ -47,6 +47,7 @@ CASES = {
     "orphan_details": (quality.orphan_details, quality.ORPHAN_DETAILS_SQL),
     "null_audit": (preparation.null_audit, preparation.NULL_AUDIT_SQL),
     "null_counts": (preparation.null_counts, preparation.NULL_COUNTS_SQL),
+    "side_profile": (profiles.side_profile, profiles.SIDE_PROFILE_SQL),
     "test_train_game_overlap": (profiles.test_train_game_overlap, profiles.TEST_TRAIN_GAME_OVERLAP_SQL),
 }
 
