@@ -231,3 +231,8 @@ SIDE_PROFILE_SQL = _WS + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{m}' AS measure, '{side}' AS side, avg(CAST({m}_{side} AS DOUBLE)) AS mean, "
     f"stddev_samp(CAST({m}_{side} AS DOUBLE)) AS sd FROM working_set WHERE split = 'train'"
     for m in PROFILED_MEASURES for side in ("home", "away"))
+
+HOT_SHOOTING_SQL = _WS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS measure, {m} AS rate, GAME_DATE_EST, HOME_TEAM_WINS FROM working_set "
+    f"WHERE split <> 'validation' AND {m} > 0.5 AND {m} <> 1 AND NOT isnan({m})"
+    for m in ("FG3_PCT", "FT_PCT"))

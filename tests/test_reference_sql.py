@@ -48,6 +48,7 @@ CASES = {
     "null_audit": (preparation.null_audit, preparation.NULL_AUDIT_SQL),
     "null_counts": (preparation.null_counts, preparation.NULL_COUNTS_SQL),
     "side_profile": (profiles.side_profile, profiles.SIDE_PROFILE_SQL),
+    "hot_shooting": (profiles.hot_shooting, profiles.HOT_SHOOTING_SQL),
     "test_train_game_overlap": (profiles.test_train_game_overlap, profiles.TEST_TRAIN_GAME_OVERLAP_SQL),
 }
 
@@ -61,7 +62,7 @@ def test_smallest_tables(spark, sf001, name):
 @pytest.mark.parametrize("name", ["working_set", "effects_fit", "effects_ladder", "penalty_sweep",
                                   "unseen_key_counts", "tune_and_validate", "split_sizes",
                                   "win_loss_tally", "cohort_filter", "paired_spreads", "drop_incomplete",
-                                  "detail_join", "distinct_counts", "orphan_details", "null_audit", "null_counts",
+                                  "detail_join", "distinct_counts", "orphan_details", "null_audit", "null_counts", "hot_shooting",
                                   "test_train_game_overlap"])
 def test_tables_with_nulls_and_repeats(spark, odd, name):
     fn, sql = CASES[name]
