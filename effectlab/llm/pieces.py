@@ -5,9 +5,9 @@ pair whose union is a piece, ordered by the piece's score and then by position;
 the best pair is merged and its new neighbours join the agenda until none is
 left.  Symbols that are no piece fall back to their UTF-8 bytes.
 
-No merge crosses the start of a run of spaces when no piece has a space after
-another character, so texts are encoded word by word, and a worker remembers
-frequent words.  In every Arrow batch, the words that are new to the worker are
+No merge crosses a place that no piece spans: the start of a run of spaces, a
+line break, or a letter before a full stop or comma.  Texts are therefore
+encoded word by word, and a worker remembers frequent words.  In every Arrow batch, the words that are new to the worker are
 compared with the sentencepiece library; a difference stops the job.
 
 Null texts count as empty and have no ids.  Repeated rows get equal results.
@@ -28,6 +28,10 @@ from pyspark.sql import functions as F
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+_LETTER = r"[^\W\d_²]"
+#: Besides the starts of runs of spaces, places inside words that no piece spans.
+_CUT = re.compile(rf"\n|{_LETTER}[.,]")
+_WORDS = re.compile(rf"{SPACE}*+{_LETTER}++(?=[.,])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Words remembered by a worker with their ids, and the longest that is remembered.
 MEMO_WORDS, MEMO_CHARS = 300_000, 40
 
@@ -44,9 +48,8 @@ class PieceEncoder:
         self.piece_ids = {lib.id_to_piece(i): i for i in plain}
         self.scores = {lib.id_to_piece(i): lib.get_score(i) for i in plain}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.piece_ids):
+        if any(SPACE in piece.lstrip(SPACE) or _CUT.search(piece) for piece in self.piece_ids):
             raise ValueError(f"{model}: its pieces cross word boundaries")
-        self.words = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.memo: dict[str, tuple[list[int], str]] = {}
 
     def merge(self, word: str) -> list[int]:
@@ -94,7 +97,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], str]]:
         """Per text its ids, as a list and as comma-joined decimals."""
-        split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         new = {w for words in split for w in words if w not in self.memo}
         if len(self.memo) + len(new) > MEMO_WORDS:
             self.memo, new = {}, {w for words in split for w in words}

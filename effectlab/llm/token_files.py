@@ -44,7 +44,7 @@ _SKIPPABLE_IDS, _SKIPPABLE_SEEK, _SEEK_MAGIC, _CHECKSUMS = 0x184D2A50, 0x184D2A5
 _ENTRY, _FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: Cuts at which byte-level vocabularies always part a text, so each part can be encoded alone.
-_PARTS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_PARTS = re.compile(rf" ?[^\W\d_]++(?=[.,])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class TextEncoder:
