@@ -8,14 +8,14 @@ its sketch.
 2. Neighbouring retained values of a sketch are the keys of inverted lists.
    Two sets that overlap by three quarters share about half of their keys.
 3. Every document is compared with one partner, the first document of the lists
-   it shares most often.  That ties large groups of copies together without
-   forming their pairs.
-4. Lists that still hold documents of different components give the remaining
-   pairs.  Each document leaves out its most frequent sixth of keys: a pair
-   that overlaps enough shares more keys than that, while passages that very
-   many documents quote drop out.
-5. Union sketches estimate the overlap of a pair and discard clear misses; the
-   full sets decide every link.
+   it shares most often: the union of both sketches estimates the overlap and
+   discards clear misses, and the full sets decide.  That ties most copies
+   together without forming their pairs.
+4. Lists that still hold documents of different components tie these into
+   groups, whose full sets are compared block by block; only links leave a
+   block.  Each document leaves out its most frequent sixth of keys: a pair that
+   overlaps enough shares more keys than that, while passages that very many
+   documents quote drop out.
 
 Null texts count as empty.  A document without words has an empty set and is
 linked with nothing.  Fewer than five words make one shingle.  Repeated rows
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.llm.components import connected_components
+from effectlab.llm.vector_blocks import search_blocks
 from effectlab.session import Workspace
 
 WORDS = 5
@@ -42,6 +43,8 @@ SKETCH = 64
 #: Share of the union sketch that must be common for a pair to be confirmed on its full sets.
 #: A pair at the similarity bound falls below it with a probability under 1e-5.
 LEAST_ESTIMATE = 0.5
+#: Full sets per block, and shingles compared at once.
+BLOCK, COLUMNS = 512, 4096
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
@@ -145,8 +148,12 @@ def near_duplicates(docs: DataFrame, work: Workspace) -> DataFrame:
     links = work.write(_confirm(_estimated(partners, classes), docs), "links")
     members = connected_components(links, work, "near")
 
-    rest = work.write(_pairs_between(shared, members, classes), "rest")
-    more = work.write(_confirm(_estimated(rest, classes), docs), "more-links")
+    rest = _unsettled(shared, members, classes)
+    groups = connected_components(rest, work, "unsettled").select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    sets = work.write(docs.join(groups, "doc_id").select("group", "doc_id", "text").mapInArrow(
+        _sets, "group long, id long, vector array<long>"), "sets")
+    more = work.write(search_blocks(sets, sets, _links_between, "long", BLOCK, BLOCK)
+                      .select(F.col("query_id").alias("a"), F.col("vec_id").alias("b")), "more-links")
     if more.take(1):
         members = connected_components(
             more.union(members.select(F.col("node"), F.col("component"))), work, "all")
@@ -157,24 +164,68 @@ def near_duplicates(docs: DataFrame, work: Workspace) -> DataFrame:
             .withColumn("kept", F.col("component_id") == F.col("doc_id")))
 
 
-def _pairs_between(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a list but no component yet, without each document's most frequent keys."""
+def _unsettled(shared: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Edges from documents to the first of each list that holds several components.
+
+    Each document leaves out its most frequent keys.
+    """
     told = (shared.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
     counted = (told.groupBy("doc_id", "component").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("lists"))
-               .join(classes.select("doc_id", "n_shingles", F.size("keys").alias("m")), "doc_id"))
+               .join(classes.select("doc_id", F.size("keys").alias("m")), "doc_id"))
     spare = F.floor(F.col("m") / 6).cast("int")
-    entries = counted.select("doc_id", "component", "n_shingles", F.explode(F.slice(
+    entries = counted.select("doc_id", "component", F.explode(F.slice(
         "lists", F.lit(1), F.greatest(F.size("lists") - spare, F.lit(0)))).alias("list")).select(
-        "doc_id", "component", "n_shingles", F.col("list.key").alias("key"))
-    mixed = (entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("key"))
-    entries = entries.join(mixed, "key")
-    a, b = entries.alias("a"), entries.alias("b")
-    return (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") > F.col("b.doc_id"))
-                   & (F.col("a.component") != F.col("b.component"))
-                   & (100 * F.least("a.n_shingles", "b.n_shingles") >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles")))
-            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+        "doc_id", "component", F.col("list.key").alias("key"))
+    mixed = (entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.min("doc_id").alias("b")).where("low <> high").select("key", "b"))
+    return entries.join(mixed, "key").select(F.col("doc_id").alias("a"), "b").distinct()
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [shingle_set(t.as_py()).view(np.int64) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("doc_id"),
+                                          pa.array(found, pa.list_(pa.int64()))], ["group", "id", "vector"])
+
+
+def _links_between(rows: pa.Table, others: pa.Table) -> tuple[list[int], list[int], list[int]]:
+    """Links between two blocks of full sets, without those that earlier ones imply."""
+    sides = []
+    for table in (rows, others):
+        column = table.column("vector").combine_chunks()
+        sizes = np.diff(column.offsets.to_numpy())
+        sides.append((table.column("id").to_numpy(), sizes, np.repeat(np.arange(len(sizes)), sizes),
+                      column.flatten().to_numpy()))
+    (ids, sizes, owners, values), (other_ids, other_sizes, other_owners, other_values) = sides
+    common = np.intersect1d(values, other_values)
+    overlap = np.zeros((len(ids), len(other_ids)), np.float32)
+    for at in range(0, len(common), COLUMNS):
+        part = common[at:at + COLUMNS]
+        marks = []
+        for n, owner, value in ((len(ids), owners, values), (len(other_ids), other_owners, other_values)):
+            place = np.minimum(np.searchsorted(part, value), len(part) - 1)
+            hit = part[place] == value
+            marks.append(np.zeros((n, len(part)), np.float32))
+            marks[-1][owner[hit], place[hit]] = 1
+        overlap += marks[0] @ marks[1].T
+    union = sizes[:, None] + other_sizes[None, :] - overlap
+    linked = (100 * overlap >= PERCENT * union) & (ids[:, None] > other_ids[None, :])
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while root.get(x, x) != x:
+            x = root[x]
+        return x
+
+    found = []
+    for i, j in zip(*np.nonzero(linked)):
+        a, b = int(ids[i]), int(other_ids[j])
+        high, low = top(a), top(b)
+        if high != low:
+            root[max(high, low)] = min(high, low)
+            found.append((a, b, int(overlap[i, j])))
+    return tuple(map(list, zip(*found))) if found else ([], [], [])
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared steps of the vector searches: usable vectors, even blocks, and merged results.
+"""Shared steps of searches in blocks: usable vectors, even blocks, and merged results.
 
 A search compares a stated set of queries with stored rows, block by block.
 Each group of rows that belong together (a hash bucket, or the whole table) is
@@ -32,25 +32,27 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _spread(side: DataFrame, sizes: DataFrame, own: str, other: str, most: int) -> DataFrame:
+def _spread(side: DataFrame, sizes: DataFrame, own: str, other: str, most: dict[str, int]) -> DataFrame:
     """Put each row into one block of its own side and repeat it for every block of the other side."""
-    count = lambda name: F.ceil(F.col(f"{name}_rows") / F.lit(most if name == own else ROWS + QUERIES - most))
+    count = lambda name: F.ceil(F.col(f"{name}_rows") / F.lit(most[name]))
     return (side.join(sizes, "group")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64("id"), count(own)).cast("int"))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), (count(other) - 1).cast("int"))))
             .select("group", "stored_block", "asked_block", "id", "vector"))
 
 
-def search_blocks(stored: DataFrame, asked: DataFrame, compare, score_type: str) -> DataFrame:
+def search_blocks(stored: DataFrame, asked: DataFrame, compare, score_type: str,
+                  most_rows: int = ROWS, most_queries: int = QUERIES) -> DataFrame:
     """Run ``compare(rows, queries)`` on every pair of blocks within a ``group``; both sides hold ``group, id, vector``."""
     # Both sides may come from one table; new column identities keep them apart.
     asked = asked.select(*(F.col(c).alias(c, metadata={}) for c in ("group", "id", "vector")))
     rows, queries = (x.groupBy("group").agg(F.count("*").alias(f"{name}_rows"))
                      for x, name in ((stored, "stored"), (asked, "asked")))
     sizes = rows.join(queries, "group")
+    most = {"stored": most_rows, "asked": most_queries}
     keys = ("group", "stored_block", "asked_block")
-    left = _spread(stored, sizes, "stored", "asked", ROWS).groupBy(*keys)
-    right = _spread(asked, sizes, "asked", "stored", QUERIES).groupBy(*keys)
+    left = _spread(stored, sizes, "stored", "asked", most).groupBy(*keys)
+    right = _spread(asked, sizes, "asked", "stored", most).groupBy(*keys)
     kind = {"double": pa.float64(), "long": pa.int64()}[score_type]
 
     def run(rows: pa.Table, queries: pa.Table) -> pa.Table:
