@@ -51,9 +51,10 @@ def detail_join(complete_games: DataFrame, details: DataFrame,
 
     A game without player rows stays as one row with null player columns;
     player rows of unknown or incomplete games disappear.  The player side
-    is pruned to the needed columns before the shuffle.
+    is pruned to the needed columns before the shuffle.  Both sides are large
+    tables; the merge hint keeps a compressed player table from being broadcast.
     """
-    right = details.select(key, *columns)
+    right = details.select(key, *columns).hint("merge")
     return complete_games.join(right, on=key, how="left")
 
 

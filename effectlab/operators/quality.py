@@ -70,9 +70,10 @@ def box_score_mismatches(games: DataFrame, details: DataFrame,
     team_cols = [f"{m}_{s}" for m in measures for s in ("home", "away")]
     finals = (games.where((F.col("GAME_STATUS_TEXT") == "Final")
                           & ~_any([F.col(c).isNull() for c in team_cols]))
-              .select("GAME_ID", "HOME_TEAM_ID", "VISITOR_TEAM_ID", *team_cols).distinct())
+              .distinct())
     single = finals.groupBy("GAME_ID").agg(F.count(F.lit(1)).alias("_versions")).where(F.col("_versions") == 1)
-    finals = finals.join(single.select("GAME_ID"), "GAME_ID", "left_semi")
+    finals = (finals.join(single.select("GAME_ID"), "GAME_ID", "left_semi")
+              .select("GAME_ID", "HOME_TEAM_ID", "VISITOR_TEAM_ID", *team_cols))
     sides = finals.select("GAME_ID", F.explode(F.array(
         F.struct(F.lit("home").alias("side"), F.col("HOME_TEAM_ID").alias("TEAM_ID"),
                  *[F.col(f"{m}_home").alias(m) for m in measures]),
@@ -101,7 +102,7 @@ def latest_report(df: DataFrame, key: str = "GAME_ID", status: str = "GAME_STATU
     aggregate and does not depend on the order or grouping of the input:
     merging the same rows in any batches, or twice, gives the same table.
     """
-    priority = F.when(F.lower(F.trim(F.col(status))) == final, 1).otherwise(0)
+    priority = F.when(F.lower(F.regexp_replace(F.col(status), r"^\s+|\s+$", "")) == final, 1).otherwise(0)
     ranked = F.struct(priority.alias("_p"), F.col(date).alias("_d"),
                       *[F.col(c).alias(f"_c{i}") for i, c in enumerate(df.columns)])
     best = df.groupBy(key).agg(F.max(ranked).alias("_best"))

@@ -57,13 +57,6 @@ def least_squares(df: DataFrame, features: Sequence[str], target: str) -> np.nda
     return solve_gram(row, len(features))
 
 
-def grouped_least_squares(df: DataFrame, group: str, features: Sequence[str], target: str,
-                          weight: str) -> dict[object, np.ndarray | None]:
-    """Weighted least squares per group value (one replicate per group) in one pass."""
-    rows = df.groupBy(group).agg(*gram_aggregates(features, target, F.col(weight))).collect()
-    return {r[group]: solve_gram(r, len(features)) for r in rows}  # one row per replicate
-
-
 def coefficient_rows(spark, features: Sequence[str], beta: np.ndarray | None) -> DataFrame:
     from effectlab.session import literal_rows
     terms = [INTERCEPT] + list(features)
@@ -72,16 +65,18 @@ def coefficient_rows(spark, features: Sequence[str], beta: np.ndarray | None) ->
 
 
 def glm_gaussian(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray | None:
-    """Gaussian GLM with identity link, fitted by MLlib (iteratively reweighted least squares)."""
+    """Gaussian GLM with identity link, fitted by MLlib (iteratively reweighted least squares).
+
+    None when the design is singular, as for least squares.
+    """
+    if least_squares(df, features, target) is None:
+        return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     data = assembler.transform(df.select(*[F.col(f).cast("double").alias(f) for f in features],
                                          F.col(target).cast("double").alias("_label")))
     glm = GeneralizedLinearRegression(family="gaussian", link="identity", featuresCol="_features",
                                       labelCol="_label", fitIntercept=True, regParam=0.0)
-    try:
-        model = glm.fit(data)
-    except Exception:  # a singular design has no unique estimate
-        return None
+    model = glm.fit(data)
     return np.array([model.intercept] + list(model.coefficients.toArray()))
 
 

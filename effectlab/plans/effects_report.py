@@ -302,9 +302,9 @@ def final_validation_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep, choose and validate; the error curve and the chosen penalty are stored."""
     ws = build_working_set(spark, data_dir)
-    store = ws.workspace
-    sweep = store.write(sweep_of(ws), "tuning/curve")
-    best = store.write(best_of(sweep), "tuning/chosen")
+    store = Workspace.fresh(spark, "tuning")
+    sweep = store.write(sweep_of(ws), "curve")
+    best = store.write(best_of(sweep), "chosen")
     chosen = best.first()  # at most one row
     validation = final_validation_of(ws, None if chosen is None else float(chosen["lambda"]))
     out = sweep.select(F.lit("sweep").alias("kind"), "lambda", "rmse", "n")

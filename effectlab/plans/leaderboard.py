@@ -30,6 +30,7 @@ def _row(step: int, method: str, scored_on: str, df: DataFrame, rmse_col: str =
 def _steps(spark: SparkSession, data_dir: str, full: bool):
     """(step, builder) pairs; each builder returns a one-row DataFrame of the table's schema."""
     ws = build_working_set(spark, data_dir)
+    own = Workspace.fresh(spark, "leaderboard")
     cache: dict = {}
 
     def fit():
@@ -39,12 +40,12 @@ def _steps(spark: SparkSession, data_dir: str, full: bool):
 
     def ladder():
         if "ladder" not in cache:
-            cache["ladder"] = ws.workspace.write(er.ladder(ws.test, fit()), "leaderboard_ladder")
+            cache["ladder"] = own.write(er.ladder(ws.test, fit()), "ladder")
         return cache["ladder"]
 
     def sweep():
         if "sweep" not in cache:
-            cache["sweep"] = ws.workspace.write(er.sweep_of(ws), "leaderboard_sweep")
+            cache["sweep"] = own.write(er.sweep_of(ws), "sweep")
         return cache["sweep"]
 
     def games():

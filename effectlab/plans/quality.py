@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from effectlab.operators.quality import box_score_mismatches, duplicate_report, latest_report, orphans, split_valid
-from effectlab.session import Workspace
+from effectlab.session import Workspace, complete_tables
 from effectlab.sources.readers import read_source
 
 
@@ -44,12 +47,11 @@ def detail_box_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 class GameTable:
     """A stored table with one row per game id, updated by merging batches.
 
-    Rows are spread over ``buckets`` folders by a hash of the game id.  A
-    merge reads and rewrites only the buckets its batch touches, writes them
-    under a new version number, and then replaces a small pointer table that
-    names the current version of every bucket.  A reader never sees a
-    half-written bucket, a failed merge leaves the previous versions in
-    place, and replaying a batch gives the same rows again.
+    Rows are spread over ``buckets`` folders by a hash of the game id.  A merge
+    rewrites only the buckets its batch touches, in a folder of its own, and then
+    writes a new list of each bucket's current folder.  The newest complete list
+    counts, so a merge that stops at any point changes nothing and can be
+    repeated.  One writer at a time is assumed.
     """
 
     def __init__(self, workspace: Workspace, name: str = "latest_games", buckets: int = 16):
@@ -60,37 +62,40 @@ class GameTable:
     def _bucket(self, key: str = "GAME_ID"):
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
-    def _pointer(self) -> dict[int, int]:
-        pointer = f"{self.name}/_current"
-        if not self.ws.has(pointer):
-            return {}
-        return {r["bucket"]: r["version"] for r in self.ws.read(pointer).collect()}  # at most `buckets` rows
+    def _lists(self) -> list[str]:
+        return complete_tables(self.ws.spark, self.ws.path(f"{self.name}/lists"))
+
+    def _current(self) -> dict[int, str]:
+        lists = self._lists()
+        rows = self.ws.read(f"{self.name}/lists/{lists[-1]}").collect() if lists else []  # at most `buckets` rows
+        return {r["bucket"]: r["folder"] for r in rows}
 
-    def _paths(self, pointer: dict[int, int], buckets) -> list[str]:
-        return [self.ws.path(f"{self.name}/v={pointer[b]}/_bucket={b}") for b in sorted(buckets) if b in pointer]
+    def _paths(self, current: dict[int, str], buckets) -> list[str]:
+        return [self.ws.path(f"{self.name}/{current[b]}/_bucket={b}") for b in sorted(buckets) if b in current]
 
-    def read(self) -> DataFrame | None:
-        pointer = self._pointer()
-        if not pointer:
-            return None
-        return self.ws.spark.read.parquet(*self._paths(pointer, pointer))
+    def read(self, schema: StructType) -> DataFrame:
+        current = self._current()
+        if not current:
+            return self.ws.spark.createDataFrame([], schema)
+        return self.ws.spark.read.schema(schema).parquet(*self._paths(current, current))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        pointer = self._pointer()
-        tagged = batch.withColumn("_bucket", self._bucket())
-        touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]  # at most `buckets` values
-        rows = batch
-        old = self._paths(pointer, touched)
+        current = self._current()
+        touched = [r[0] for r in batch.select(self._bucket()).distinct().collect()]  # at most `buckets` values
+        if not touched:
+            return self.read(batch.schema)
+        rows, old = batch, self._paths(current, touched)
         if old:
             rows = self.ws.spark.read.schema(batch.schema).parquet(*old).select(*batch.columns).unionByName(batch)
-        version = max(pointer.values(), default=0) + 1
+        attempt = uuid.uuid4().hex[:12]
         merged = latest_report(rows).withColumn("_bucket", self._bucket())
-        merged.write.partitionBy("_bucket").parquet(self.ws.path(f"{self.name}/v={version}"))
-        pointer.update({b: version for b in touched})
-        spark = self.ws.spark
-        self.ws.write(spark.createDataFrame(sorted(pointer.items()), "bucket int, version long"),
-                      f"{self.name}/_current")
-        return self.read()
+        merged.write.partitionBy("_bucket").parquet(self.ws.path(f"{self.name}/rows-{attempt}"))
+        current.update({b: f"rows-{attempt}" for b in touched})
+        lists = self._lists()
+        turn = int(lists[-1].split("-")[0]) + 1 if lists else 1
+        self.ws.write(self.ws.spark.createDataFrame(sorted(current.items()), "bucket int, folder string"),
+                      f"{self.name}/lists/{turn:08d}-{attempt}")
+        return self.read(batch.schema)
 
 
 def latest_games(spark: SparkSession, data_dir: str) -> DataFrame:

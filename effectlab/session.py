@@ -15,7 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STORE_FORMAT = "1"
+#: Part of every fingerprint; raise it when stored tables change their meaning.
+STORE_FORMAT = "2"
 
 
 def build_session(app_name: str = "effectlab", master: str | None = None,
@@ -79,13 +80,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """Length and modification time of a file or folder, for fingerprints."""
+    """Path, length and modification time of every file below a path, for fingerprints."""
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return f"{path}:missing"
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}"
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
+def complete_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the fully committed tables directly below a folder, in order."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(n for n in names if is_complete(spark, f"{path}/{n}"))
 
 
 def fingerprint(*parts: object) -> str:

@@ -75,11 +75,12 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest committed version of a versioned table, or ``None`` if there is none."""
     if not path_exists(spark, table):
         return None
-    versions = spark.read.parquet(table).select("version").distinct()
-    newest = versions.agg(F.max("version")).first()[0]  # one row
+    # Batches without final reports leave no file to infer a schema from.
+    stored = spark.read.schema("SEASON long, games long, home_wins long, version long").parquet(table)
+    newest = stored.agg(F.max("version")).first()[0]  # one row
     if newest is None:
         return None
-    return spark.read.parquet(table).where(F.col("version") == newest).drop("version")
+    return stored.where(F.col("version") == newest).drop("version")
 
 
 def stream_season_home_wins(spark: SparkSession, source: str, table: str, checkpoint: str,
