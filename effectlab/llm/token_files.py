@@ -23,6 +23,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,9 @@ from effectlab.session import Workspace
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 #: Words remembered by a worker with their ids, and the longest that is remembered.
-MEMO_WORDS, MEMO_CHARS = 400_000, 40
+MEMO_WORDS, MEMO_CHARS = 1_000_000, 40
+#: Texts encoded together.
+TEXTS = 256
 
 _SKIPPABLE_IDS, _SKIPPABLE_SEEK, _SEEK_MAGIC, _CHECKSUMS = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1, 0x80
 _ENTRY, _FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
@@ -56,23 +59,35 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.memo: dict[str, bytes] = {}
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of parts that hold no white space but a leading space: one text, cut at its line breaks."""
+        found = self.tokenizer.encode_batch_fast(["\n".join(parts)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        cuts = [-1, *np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
+        data = ids.tobytes()
+        return (data[4 * (low + 1):4 * high] for low, high in zip(cuts, cuts[1:]))
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for text in texts:
-            parts = _PARTS.findall(text)
-            new = list({p for p in parts if p not in self.memo})
+        texts = iter(texts)
+        while some := list(islice(texts, TEXTS)):
+            split = [_PARTS.findall(text) for text in some]
+            new = {p for parts in split for p in parts if p not in self.memo}
             if len(self.memo) + len(new) > MEMO_WORDS:
-                self.memo, new = {}, list(set(parts))
-            known = self.memo
-            known.update(zip(new, self._encode(new)))
-            yield b"".join([known[p] for p in parts])
-            for p in new:
+                self.memo, new = {}, {p for parts in split for p in parts}
+            known, spaces = self.memo, [p for p in new if p.isspace()]
+            words = list(new.difference(spaces))
+            if words:
+                known.update(zip(words, self._encode(words), strict=True))
+            for p in spaces:
+                ids = self.tokenizer.encode(p, add_special_tokens=False).ids
+                known[p] = np.array(ids, dtype="<u4").tobytes()
+            for parts in split:
+                yield b"".join([known[p] for p in parts])
+            for p in words:
                 if len(p) > MEMO_CHARS:
                     del known[p]
 
