@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ def collapse_points(df: DataFrame, features: Sequence[str], target: str, weight:
 
 
 def knn_predictions(points: DataFrame, queries: DataFrame, features: Sequence[str], ks: Sequence[int],
-                    workspace: Workspace, group: str | None = None, max_rounds: int = 40) -> DataFrame:
+                    workspace: Workspace, group: str | None = None) -> DataFrame:
     """Prediction per distinct query point and k: mean target of all points within ``d_k``.
 
     ``points`` has ``features``, ``_c`` (count) and ``_s`` (target sum) as made
@@ -56,7 +57,7 @@ def knn_predictions(points: DataFrame, queries: DataFrame, features: Sequence[st
 
     pending = workspace.write(queries.select(*keys, *features).distinct(), "knn_round0")
     done = []
-    for rnd in range(max_rounds):
+    for rnd in count():
         covers_all = h >= 2.0 * span
         settled = _knn_round(points, pending, f1, f2, ks, keys, h, covers_all)
         settled = workspace.write(settled, f"knn_settled{rnd}")

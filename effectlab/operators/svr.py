@@ -4,8 +4,9 @@ Minimises ``0.5*|w|^2 + C * sum(max(0, |y - w.x - b| - eps))`` on
 standardised features and target.  The hinge is replaced by a Huber-like
 smooth version of width ``delta`` (quadratic for the first ``delta`` past
 the tube, linear after), which has a gradient and Hessian; damped Newton
-steps are taken while ``delta`` shrinks towards zero, so the smoothed
-minimiser converges to the exact one (Chapelle, 2007).  Each step is one
+steps find its minimum for each of a falling row of ``delta``, each fit
+starting from the one before (Chapelle, 2007).  The smoothed loss lies below
+the exact one by at most ``delta / 2`` a row, which bounds the final gap.  Each step is one
 Spark aggregate of the gradient and Hessian sums over the training rows,
 so only ``(p + 1)^2`` numbers per fit reach the driver.
 
@@ -67,7 +68,10 @@ def standardise_stats(df: DataFrame, columns: Sequence[str], weight: Column, gro
     return out
 
 
-STEP_LENGTHS = tuple(0.5 ** i for i in range(12))
+#: Step lengths scored by one aggregate; a search without success goes on with the next shorter ones.
+TRIALS = 12
+#: Widths of the smoothed part of the loss.  Small ratios keep each start close to its minimum.
+WIDTHS = tuple(0.1 / 4 ** i for i in range(11))
 
 
 def _standardised(df, features, target, stats, group, weight):
@@ -145,13 +149,13 @@ def _sums(staged, n_features, candidates, eps, delta, group):
 
 def fit_linear_svr_groups(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
                           epsilon: float = 0.1, weight: str | None = None, group: str | None = None,
-                          deltas: Sequence[float] = (1e-1, 1e-3, 1e-6),
-                          max_steps: int = 30, tol: float = 1e-10) -> dict:
+                          deltas: Sequence[float] = WIDTHS, tol: float = 1e-12) -> dict:
     """One :class:`SvrFit` per group value (key ``None`` without a group).
 
     Each Newton iteration is one Spark aggregate: it evaluates the smoothed
-    objective, gradient and Hessian at every step length of a halving line
-    search at once, and the longest step that lowers the objective is taken.
+    objective, gradient and Hessian at several halved step lengths at once,
+    and the best of them is taken.  A width is finished when even steps below
+    ``tol`` no longer lower the objective.
     """
     w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     keys = ([group] if group else []) + list(features) + [target]
@@ -182,28 +186,23 @@ def fit_linear_svr_groups(df: DataFrame, features: Sequence[str], target: str, c
         steps += 1
         state = {g: (objective(theta[g], v[0][0]),) + v[0] for g, v in current.items()}
         active = set(theta)
-        for _ in range(max_steps):
+        halved = dict.fromkeys(theta, 0)
+        while active:
+            direction = {g: newton(theta[g], state[g][3], state[g][4]) for g in active}
+            active = {g for g in active if np.max(np.abs(direction[g])) * 0.5 ** halved[g] > tol}
             if not active:
                 break
-            direction = {g: newton(theta[g], state[g][3], state[g][4]) for g in active}
-            candidates = [{g: (theta[g] - a * direction[g] if g in active else theta[g]) for g in theta}
-                          for a in STEP_LENGTHS]
+            candidates = [{g: (theta[g] - 0.5 ** (halved[g] + i) * direction[g] if g in active else theta[g])
+                           for g in theta} for i in range(TRIALS)]
             results = _sums(staged, len(features), candidates, epsilon, delta, group)
             steps += 1
-            for g in list(active):
-                base = state[g][0]
-                for c, a in enumerate(STEP_LENGTHS):
-                    trial = candidates[c][g]
-                    t_obj = objective(trial, results[g][c][0])
-                    if t_obj <= base + 1e-12 * max(1.0, abs(base)):
-                        moved = float(np.max(np.abs(trial - theta[g])))
-                        theta[g] = trial
-                        state[g] = (t_obj,) + results[g][c]
-                        if moved < tol or base - t_obj <= 1e-13 * max(1.0, abs(base)):
-                            active.discard(g)
-                        break
+            for g in active:
+                reached = [objective(candidates[i][g], results[g][i][0]) for i in range(TRIALS)]
+                best = int(np.argmin(reached))
+                if reached[best] < state[g][0] - 1e-14 * abs(state[g][0]):
+                    theta[g], state[g], halved[g] = candidates[best][g], (reached[best],) + results[g][best], 0
                 else:
-                    active.discard(g)
+                    halved[g] += TRIALS
     fits = {}
     for g, t in theta.items():
         my, sy = stats[g][target]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from effectlab.operators.neighbors import collapse_points, knn_predictions
 from effectlab.operators.regression import glm_gaussian, least_squares
 from effectlab.operators.svr import fit_linear_svr
+from effectlab.plans.library_models import svr_linear, training_games
 from effectlab.session import Workspace
 
 
@@ -67,6 +68,46 @@ def test_svr_reaches_the_minimum(planted):
     assert fit.coefficients[1] > 0 and fit.coefficients[2] > 0
 
 
+def _best_svr(z, y, cost=1.0, eps=0.1):
+    """Independent minimum: nested golden-section searches over both slopes, the intercept solved exactly."""
+    def golden(f, low, high):
+        ratio = (np.sqrt(5) - 1) / 2
+        a, b = high - ratio * (high - low), low + ratio * (high - low)
+        fa, fb = f(a), f(b)
+        for _ in range(45):
+            if fa[0] <= fb[0]:
+                high, b, fb = b, a, fa
+                a = high - ratio * (high - low)
+                fa = f(a)
+            else:
+                low, a, fa = a, b, fb
+                b = low + ratio * (high - low)
+                fb = f(b)
+        return min(fa, fb)
+
+    def at(w1, w2):
+        r = y - z @ np.array([w1, w2])
+        ends = np.sort(np.concatenate([r - eps, r + eps]))
+        b = (ends[len(r) - 1] + ends[len(r)]) / 2
+        return _svr_objective(np.array([w1, w2, b]), z, y, cost, eps), w1, w2, b
+
+    return np.array(golden(lambda w1: golden(lambda w2: at(w1, w2), -2, 2), -2, 2)[1:])
+
+
+@pytest.mark.parametrize("size", ["sf001", "sf01"])
+def test_svr_estimates_equal_an_independent_search(spark, size, request):
+    folder = request.getfixturevalue(size)
+    rows = training_games(spark, folder).toPandas()
+    x = rows[["HOME_TEAM_WINS", "FG_PCT_spread"]].to_numpy(float)
+    y = rows["PTS_spread"].to_numpy(float)
+    mean, sd = x.mean(axis=0), x.std(axis=0, ddof=1)
+    w1, w2, b = _best_svr((x - mean) / sd, (y - y.mean()) / y.std(ddof=1))
+    slopes = np.array([w1, w2]) * y.std(ddof=1) / sd
+    want = [y.mean() + y.std(ddof=1) * b - slopes @ mean, *slopes]
+    got = {r["term"]: r["estimate"] for r in svr_linear(spark, folder).collect()}
+    assert list(got.values()) == pytest.approx(want, rel=1e-3)
+
+
 def _brute_knn(px, py, qx, k):
     d = np.sqrt(((px[None, :, :] - qx[:, None, :]) ** 2).sum(axis=2))
     out = []
