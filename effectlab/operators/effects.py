@@ -96,7 +96,11 @@ def _mean_table(train: DataFrame, target: str) -> DataFrame:
 
 
 def fit_mean(train: DataFrame, target: str) -> tuple[float, int]:
-    row = _mean_table(train, target).first()
+    return _mean_of(_mean_table(train, target).first())
+
+
+def _mean_of(row) -> tuple[float, int]:
+    """Mean and row count; the mean of no rows is NaN."""
     return (float(row["mu"]) if row["mu"] is not None else float("nan")), int(row["n"])
 
 
@@ -116,10 +120,10 @@ def fit_effects(train: DataFrame, target: str, stages: Sequence[Stage | str],
         name = f"{name}-{fingerprint(target, spec, pens)}"
     if store is not None and store.has(f"{name}/stage=0"):
         head = store.read(f"{name}/stage=0").first()
-        mu, n = float(head["mu"]), int(head["n"])
+        mu, n = _mean_of(head)
     elif store is not None:
         head = store.write(_mean_table(train, target), f"{name}/stage=0").first()
-        mu, n = float(head["mu"]), int(head["n"])
+        mu, n = _mean_of(head)
     else:
         mu, n = fit_mean(train, target)
     fit = EffectsFit(mu=mu, n=n, penalties=pens, stages=stage_list)

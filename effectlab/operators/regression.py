@@ -64,18 +64,19 @@ def coefficient_rows(spark, features: Sequence[str], beta: np.ndarray | None) ->
     return literal_rows(spark, list(zip(terms, values)), "term string, estimate double")
 
 
-def glm_gaussian(df: DataFrame, features: Sequence[str], target: str) -> np.ndarray | None:
+def glm_gaussian(df: DataFrame, features: Sequence[str], target: str, weight: str | None = None) -> np.ndarray | None:
     """Gaussian GLM with identity link, fitted by MLlib (iteratively reweighted least squares).
 
     None when the design is singular, as for least squares.
     """
-    if least_squares(df, features, target) is None:
+    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    if solve_gram(df.agg(*gram_aggregates(features, target, w)).first(), len(features)) is None:
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     data = assembler.transform(df.select(*[F.col(f).cast("double").alias(f) for f in features],
-                                         F.col(target).cast("double").alias("_label")))
+                                         F.col(target).cast("double").alias("_label"), w.alias("_weight")))
     glm = GeneralizedLinearRegression(family="gaussian", link="identity", featuresCol="_features",
-                                      labelCol="_label", fitIntercept=True, regParam=0.0)
+                                      labelCol="_label", weightCol="_weight", fitIntercept=True, regParam=0.0)
     model = glm.fit(data)
     return np.array([model.intercept] + list(model.coefficients.toArray()))
 

@@ -1,19 +1,18 @@
-"""Local regression on binned sufficient statistics.
-
-The rows are reduced by one Spark aggregate to per-bin counts and sums (at
-most ``max_bins`` equal-width bins, fewer when the values are coarser), so
-what reaches the driver is bounded by the bin count, not by the data.  The
-local fits run on that small table: at each point, a tricube-weighted line
-(or quadratic) over the nearest ``span`` share of the rows (Cleveland,
-1979).  The additive model alternates such a smooth with a linear term
-until both settle (backfitting; Hastie and Tibshirani, 1986).  New values
-are scored by linear interpolation between the fitted grid points in an
-Arrow-batched pandas UDF.
+"""Local regression on the sums per distinct value.
+
+One Spark aggregate reduces the rows to a count and sums per distinct value of
+``x``.  The callers smooth over dates and over rates of three decimals, which
+take a few thousand values however many rows there are, so what reaches the
+driver is bounded by the calendar or by the rounding.  The local fits run on
+that small table: at each point, a tricube-weighted line (or quadratic) over
+the nearest ``span`` share of the rows (Cleveland, 1979).  The additive model
+alternates such a smooth with a linear term until both settle (backfitting;
+Hastie and Tibshirani, 1986).  New values are scored by linear interpolation
+between the fitted points in an Arrow-batched pandas UDF.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -23,77 +22,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BINS = 1000
+#: Decimals that rates are rounded to before smoothing; the sources store three.
+DECIMALS = 3
 
 
-@dataclass
-class Bins:
-    x: np.ndarray        # weighted mean x per bin
-    n: np.ndarray        # weight per bin
-    sy: np.ndarray       # weighted sum of y
-    syy: np.ndarray      # weighted sum of y^2
-    by: np.ndarray | None = None   # optional second key per row of the table
-
-
-def bin_expression(x: Column, lo: float, hi: float, bins: int) -> Column:
-    width = (hi - lo) / bins if hi > lo else 1.0
-    return F.least(F.lit(bins - 1), F.floor((x - F.lit(lo)) / F.lit(width))).cast("int")
-
-
-def binned(df: DataFrame, x: str, y: str, bins: int = DEFAULT_BINS, by: str | None = None,
-           weight: str | None = None, x_expr: Column | None = None) -> Bins:
-    """Per-bin (and per ``by`` value) weight, mean x and sums of y; at most ``bins`` x 2 rows collected."""
-    xc = (x_expr if x_expr is not None else F.col(x)).cast("double")
-    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
-    lo, hi = df.agg(F.min(xc), F.max(xc)).first()
-    if lo is None:
-        return Bins(np.array([]), np.array([]), np.array([]), np.array([]))
-    keys = [bin_expression(xc, lo, hi, bins).alias("_bin")] + ([F.col(by).alias("_by")] if by else [])
-    rows = (df.where(xc.isNotNull() & (w > 0)).groupBy(*keys)
-            .agg(F.sum(w).alias("n"), F.sum(w * xc).alias("sx"),
-                 F.sum(w * F.col(y).cast("double")).alias("sy"),
-                 F.sum(w * F.pow(F.col(y).cast("double"), 2)).alias("syy"))
-            .orderBy("_bin", *(["_by"] if by else []))
-            .collect())  # bounded: one row per bin (and by-value)
-    n = np.array([r["n"] for r in rows], dtype=float)
-    return Bins(x=np.array([r["sx"] for r in rows]) / n, n=n, sy=np.array([r["sy"] for r in rows], dtype=float),
-                syy=np.array([r["syy"] for r in rows], dtype=float),
-                by=np.array([r["_by"] for r in rows], dtype=float) if by else None)
-
-
-def loess(x: np.ndarray, y: np.ndarray, w: np.ndarray, at: np.ndarray, span: float = 0.75,
-          degree: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Local polynomial fit of ``y`` (bin means with weights ``w``) at points ``at``.
-
-    Returns the fitted values and the norm of each point's equivalent
-    kernel row (``sqrt(sum(l_i^2 / w_i))``), from which standard errors follow.
-    """
-    total = w.sum()
-    fit = np.zeros(len(at))
-    lnorm = np.zeros(len(at))
+def loess_matrix(x: np.ndarray, w: np.ndarray, at: np.ndarray, span: float = 0.75, degree: int = 2) -> np.ndarray:
+    """The local polynomial fits at ``at`` as a matrix that maps means at ``x`` (with weights ``w``) to fits."""
+    rows = np.zeros((len(at), len(x)))
     for i, x0 in enumerate(at):
         d = np.abs(x - x0)
         order = np.argsort(d, kind="stable")
-        cum = np.cumsum(w[order])
-        q = span * total
-        pos = min(np.searchsorted(cum, q), len(order) - 1)
-        h = d[order][pos]
-        if span > 1:
-            h = h * span ** 0.5
-        h = max(h, 1e-12) * (1 + 1e-9)
-        kern = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0) * w
-        cols = [np.ones_like(x)] + [(x - x0) ** p for p in range(1, degree + 1)]
-        design = np.vstack(cols).T
-        wd = design * kern[:, None]
-        gram = design.T @ wd
-        try:
-            coef_rows = np.linalg.pinv(gram) @ wd.T   # rows: coefficients as linear maps of y
-        except np.linalg.LinAlgError:
-            coef_rows = np.zeros((len(cols), len(x)))
-        ell = coef_rows[0]
-        fit[i] = ell @ y
-        lnorm[i] = np.sqrt(np.sum(np.where(w > 0, ell ** 2 / np.maximum(w, 1e-300), 0.0)))
-    return fit, lnorm
+        reach = np.searchsorted(np.cumsum(w[order]), span * w.sum())
+        h = max(d[order][min(reach, len(order) - 1)], 1e-12) * (1 + 1e-9)
+        near = np.flatnonzero(d < h)
+        kernel = (1 - (d[near] / h) ** 3) ** 3 * w[near]
+        design = np.vander((x[near] - x0) / h, degree + 1, increasing=True)
+        weighted = design * kernel[:, None]
+        rows[i, near] = np.linalg.pinv(design.T @ weighted)[0] @ weighted.T
+    return rows
 
 
 @dataclass
@@ -106,29 +52,31 @@ class AdditiveLoess:
 
 
 def fit_additive_loess(df: DataFrame, target: str, smooth_col: str, linear_col: str, span: float = 0.5,
-                       degree: int = 1, bins: int = DEFAULT_BINS, weight: str | None = None,
-                       max_iter: int = 50, tol: float = 1e-8) -> AdditiveLoess:
-    """``y = a + b * linear + f(smooth)`` by backfitting on per-(bin, linear value) sums.
+                       degree: int = 1) -> AdditiveLoess:
+    """``y = a + b * linear + f(smooth)`` by backfitting on the sums per pair of values.
 
-    The linear column is expected to take few values (such as a 0/1 flag);
-    each (bin, value) pair is one row of the bounded table.
+    The linear column is expected to take few values (such as a 0/1 flag).
     """
-    tb = binned(df, smooth_col, target, bins, by=linear_col, weight=weight)
-    return backfit(tb.x, tb.n, tb.sy, tb.by, span, degree, max_iter, tol)
+    sums = (df.groupBy(F.round(F.col(smooth_col).cast("double"), DECIMALS).alias("x"),
+                       F.col(linear_col).cast("double").alias("z"))
+            .agg(F.count("*").cast("double").alias("n"), F.sum(F.col(target).cast("double")).alias("sy"))
+            .dropna().orderBy("x", "z").toPandas())  # one row per rounded rate and flag
+    return backfit(*(sums[c].to_numpy(float) for c in ("x", "n", "sy", "z")), span, degree)
 
 
 def backfit(x: np.ndarray, n: np.ndarray, sy: np.ndarray, z: np.ndarray, span: float = 0.5, degree: int = 1,
             max_iter: int = 50, tol: float = 1e-8) -> AdditiveLoess:
     """Backfitting over a bounded table of (x, weight, sum of y, linear value) rows."""
-    grid, inverse = np.unique(np.round(x, 12), return_inverse=True)
+    grid, inverse = np.unique(x, return_inverse=True)
     n_grid = np.bincount(inverse, weights=n)
+    smoother = loess_matrix(grid, n_grid, grid, span, degree)
     a, b = float(sy.sum() / n.sum()), 0.0
     f = np.zeros(len(grid))
     it = 0
     for it in range(1, max_iter + 1):
         # smooth the partial residual y - a - b z, per grid point
         part = np.bincount(inverse, weights=sy - n * (a + b * z)) / n_grid
-        f_new, _ = loess(grid, part, n_grid, grid, span, degree)
+        f_new = smoother @ part
         f_new -= np.sum(f_new * n_grid) / n_grid.sum()
         # weighted least squares of y - f on [1, z]
         r_sum = sy - n * f_new[inverse]
@@ -165,18 +113,21 @@ def additive_prediction(model: AdditiveLoess, smooth_col: str, linear_col: str)
     return F.lit(model.intercept) + F.lit(model.slope) * F.col(linear_col).cast("double") + f(F.col(smooth_col))
 
 
-def trend(df: DataFrame, x_expr: Column, y: str, points: int = 80, span: float = 0.75, degree: int = 2,
-          bins: int = DEFAULT_BINS, level: float = 0.95) -> pd.DataFrame:
-    """Smoothed mean of ``y`` over ``x`` at ``points`` evenly spaced values, with a confidence band."""
-    tb = binned(df, "_x", y, bins, x_expr=x_expr)
-    if len(tb.x) == 0:
+def trend(x: np.ndarray, n: np.ndarray, sy: np.ndarray, syy: np.ndarray, points: int = 80, span: float = 0.75,
+          degree: int = 2, level: float = 0.95) -> pd.DataFrame:
+    """Smoothed mean of ``y`` at ``points`` evenly spaced values of ``x``, with a confidence band.
+
+    ``n``, ``sy`` and ``syy`` hold the count and the sums of ``y`` and its square
+    per distinct ``x``.  Fits at ``x`` itself, which only the residual variance
+    needs, are interpolated between the points.
+    """
+    if len(x) == 0:
         return pd.DataFrame({"x": [], "fit": [], "lo": [], "hi": []})
-    means = tb.sy / tb.n
-    at = np.linspace(tb.x.min(), tb.x.max(), points)
-    fit, lnorm = loess(tb.x, means, tb.n, at, span, degree)
-    fit_bins, lnorm_bins = loess(tb.x, means, tb.n, tb.x, span, degree)
-    rss = float(np.sum(tb.syy - 2 * fit_bins * tb.sy + tb.n * fit_bins ** 2))
-    dof = max(tb.n.sum() - np.sum(lnorm_bins ** 2 * tb.n), 1.0)
-    sigma = np.sqrt(max(rss, 0.0) / dof)
-    z = NormalDist().inv_cdf(0.5 + level / 2)
-    return pd.DataFrame({"x": at, "fit": fit, "lo": fit - z * sigma * lnorm, "hi": fit + z * sigma * lnorm})
+    at = np.linspace(x.min(), x.max(), points)
+    rows = loess_matrix(x, n, at, span, degree)
+    fit, norm = rows @ (sy / n), np.sqrt((rows ** 2 / n).sum(axis=1))
+    fit_x, norm_x = np.interp(x, at, fit), np.interp(x, at, norm)
+    rss = float(np.sum(syy - 2 * fit_x * sy + n * fit_x ** 2))
+    sigma = np.sqrt(max(rss, 0.0) / max(n.sum() - np.sum(norm_x ** 2 * n), 1.0))
+    half = NormalDist().inv_cdf(0.5 + level / 2) * sigma * norm
+    return pd.DataFrame({"x": at, "fit": fit, "lo": fit - half, "hi": fit + half})

@@ -97,16 +97,11 @@ def _steps(spark: SparkSession, data_dir: str, full: bool):
             t = boot["table"].where((F.col("model") == model) & F.col("selected"))
             return t.select("rmse", F.col("replicates").alias("n"))
 
-        def svr_boot():
-            ws_b = Workspace.fresh(spark, "leaderboard-svr")
-            bw = ws_b.write(lm.bootstrap_weights_of(games()), "bootstrap")
-            return lm.bootstrap_svr(bw).agg(F.avg("rmse").alias("rmse"), F.count(F.lit(1)).alias("n"))
-
         def forest_test():
             return lm._score(lm.random_forest(spark, data_dir, ws), F.col("prediction"))
 
         steps += [
-            (12, "Linear SVR (out of bag)", "out_of_bag", svr_boot),
+            (12, "Linear SVR (out of bag)", "out_of_bag", lambda: bootstrap("svmLinear")),
             (13, "kNN (out of bag)", "out_of_bag", lambda: bootstrap("knn")),
             (14, "Loess GAM (out of bag)", "out_of_bag", lambda: bootstrap("gamLoess")),
             (15, "Random forest", "test", forest_test),
@@ -132,7 +127,7 @@ def _assemble(spark: SparkSession, data_dir: str, full: bool, store: Workspace |
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eleven deterministic model errors with what each was fitted and scored on."""
+    """The thirteen deterministic model errors with what each was fitted and scored on."""
     return _assemble(spark, data_dir, full=False, store=None)
 
 

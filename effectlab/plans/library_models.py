@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from effectlab.operators.neighbors import collapse_points, knn_predictions
 from effectlab.operators.prepare import prepare_games
 from effectlab.operators.regression import (coefficient_rows, glm_gaussian, gram_aggregates, least_squares,
                                             linear_prediction, solve_gram)
-from effectlab.operators.smooth import additive_prediction, bin_expression, fit_additive_loess, loess
+from effectlab.operators.smooth import DECIMALS, additive_prediction, backfit, fit_additive_loess
 from effectlab.operators.svr import fit_linear_svr, fit_linear_svr_groups
 from effectlab.plans.working_set import TARGET, build_working_set
 from effectlab.session import Workspace, literal_rows
@@ -154,18 +155,16 @@ def gam_loess_test_rmse(spark: SparkSession, data_dir: str, working=None) -> Dat
 # ---------------------------------------------------------- random forest
 
 
-def forest_model(games: DataFrame, trees: int = 500, min_node: int = 5, seed: int = 1, max_depth: int = 20,
-                 max_bins: int = 1024, weight: str | None = None):
+def forest_model(games: DataFrame, trees: int = 500, min_node: int = 5, seed: int = 1, max_depth: int = 30,
+                 max_bins: int = 2048):
+    """An MLlib forest at its largest depth, with a bin for every spread of rates of three decimals."""
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     cols = [F.col(f).cast("double").alias(f) for f in FEATURES] + [F.col(TARGET).cast("double").alias("_label")]
-    if weight:
-        cols.append(F.col(weight).cast("double").alias(weight))
     data = assembler.transform(games.select(*cols))
     forest = RandomForestRegressor(featuresCol="_features", labelCol="_label", numTrees=trees,
                                    featureSubsetStrategy="all", minInstancesPerNode=min_node,
                                    maxDepth=max_depth, maxBins=max_bins, subsamplingRate=1.0,
-                                   bootstrap=True, seed=seed, cacheNodeIds=True,
-                                   **({"weightCol": weight} if weight else {}))
+                                   bootstrap=True, seed=seed, cacheNodeIds=True)
     return assembler, forest.fit(data)
 
 
@@ -249,36 +248,41 @@ def bootstrap_knn(bw: DataFrame, ws: Workspace, ks=KNN_KS) -> DataFrame:
     return per_rep.select("replicate", F.expr(f"stack({len(ks)}, {pairs}) as (candidate, rmse)"))
 
 
-def bootstrap_gam(bw: DataFrame, bins: int = 1000) -> DataFrame:
-    """Loess GAM of every replicate from one grouped aggregate of binned sums, scored out of bag."""
-    from effectlab.operators.smooth import backfit
-
-    x = F.col("FG_PCT_spread").cast("double")
-    lo, hi = bw.agg(F.min(x), F.max(x)).first()
-    b = bin_expression(x, lo, hi, bins)
-    w = F.col("weight").cast("double")
-    rows = (bw.where(w > 0).groupBy("replicate", b.alias("_bin"), F.col("HOME_TEAM_WINS").alias("_z"))
-            .agg(F.sum(w).alias("n"), F.sum(w * x).alias("sx"), F.sum(w * F.col(TARGET)).alias("sy"))
-            .collect())  # bounded: replicates x bins x 2 rows
-    by_rep: dict[int, list] = {}
-    for r in rows:
-        by_rep.setdefault(r["replicate"], []).append(r)
-    spark = bw.sparkSession
-    centers = lo + (np.arange(bins) + 0.5) * ((hi - lo) / bins if hi > lo else 1.0)
-    table, intercepts, slopes = [], {}, {}
-    for rep, items in by_rep.items():
-        n = np.array([i["n"] for i in items], dtype=float)
-        model = backfit(np.array([i["sx"] for i in items]) / n, n, np.array([i["sy"] for i in items], dtype=float),
-                        np.array([i["_z"] for i in items], dtype=float), span=0.5, degree=1)
-        intercepts[rep], slopes[rep] = F.lit(model.intercept), F.lit(model.slope)
-        values = np.interp(centers, model.grid, model.smooth)
-        table += [(int(rep), int(i), float(v)) for i, v in enumerate(values)]
-    smooth = spark.createDataFrame(table, "replicate int, _bin int, _f double")
-    oob = bw.where(F.col("weight") == 0).withColumn("_bin", b)
-    scored = oob.join(F.broadcast(smooth), ["replicate", "_bin"], "left")  # replicates x bins rows
-    pred = (_case_by_replicate(intercepts) + _case_by_replicate(slopes) * F.col("HOME_TEAM_WINS").cast("double")
-            + F.col("_f"))
-    return scored.groupBy("replicate").agg(rmse(TARGET, pred).alias("rmse"))
+def bootstrap_glm(bw: DataFrame) -> DataFrame:
+    """A Gaussian GLM per replicate, fitted on its drawn rows and scored out of bag."""
+    drawn, preds = bw.where("weight > 0"), {}
+    for r in range(1, REPLICATES + 1):
+        beta = glm_gaussian(drawn.where(F.col("replicate") == r), FEATURES, TARGET, "weight")
+        if beta is not None:
+            preds[r] = linear_prediction(beta, FEATURES)
+    prediction = _case_by_replicate(preds) if preds else F.lit(None).cast("double")
+    return bw.where("weight = 0").groupBy("replicate").agg(rmse(TARGET, prediction).alias("rmse"))
+
+
+def _score_gam(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fit one replicate's additive model on its drawn sums and score it on the sums of the rest."""
+    drawn = rows[rows["n"] > 0].sort_values(["x", "z"])
+    error = None
+    if len(drawn) and rows["out_n"].sum() > 0:
+        model = backfit(*(drawn[c].to_numpy(float) for c in ("x", "n", "sy", "z")))
+        fit = model.intercept + model.slope * rows["z"] + np.interp(rows["x"], model.grid, model.smooth)
+        squares = rows["out_syy"] - 2 * fit * rows["out_sy"] + rows["out_n"] * fit ** 2
+        error = math.sqrt(max(squares.sum(), 0.0) / rows["out_n"].sum())
+    return pd.DataFrame({"replicate": [rows["replicate"].iloc[0]], "rmse": [error]})
+
+
+def bootstrap_gam(bw: DataFrame) -> DataFrame:
+    """Loess GAM of every replicate, scored out of bag.
+
+    One aggregate leaves a few thousand sums per replicate (one per rounded
+    spread and home-win flag); the replicates are then fitted side by side.
+    """
+    w, y, out = F.col("weight").cast("double"), F.col(TARGET).cast("double"), (F.col("weight") == 0).cast("double")
+    sums = bw.groupBy("replicate", F.round(F.col("FG_PCT_spread").cast("double"), DECIMALS).alias("x"),
+                      F.col("HOME_TEAM_WINS").cast("double").alias("z")).agg(
+        F.sum(w).alias("n"), F.sum(w * y).alias("sy"), F.sum(out).alias("out_n"), F.sum(out * y).alias("out_sy"),
+        F.sum(out * y * y).alias("out_syy"))
+    return sums.groupBy("replicate").applyInPandas(_score_gam, "replicate int, rmse double")
 
 
 def bootstrap_svr(bw: DataFrame) -> DataFrame:
@@ -289,19 +293,18 @@ def bootstrap_svr(bw: DataFrame) -> DataFrame:
     return oob.groupBy("replicate").agg(rmse(TARGET, _case_by_replicate(preds)).alias("rmse"))
 
 
-def bootstrap_rmse_of(games: DataFrame, ws: Workspace, with_svr: bool = True) -> DataFrame:
+def bootstrap_rmse_of(games: DataFrame, ws: Workspace) -> DataFrame:
     bw = ws.write(bootstrap_weights_of(games), "bootstrap")
     lm = _mean_over_replicates(bootstrap_linear(bw).withColumn("model", F.lit("lm"))
                                .withColumn("candidate", F.lit("none")), ["model", "candidate"])
-    glm = lm.withColumn("model", F.lit("glm"))
+    glm = _mean_over_replicates(bootstrap_glm(bw).withColumn("model", F.lit("glm"))
+                                .withColumn("candidate", F.lit("none")), ["model", "candidate"])
     knn = _mean_over_replicates(bootstrap_knn(bw, ws).withColumn("model", F.lit("knn")), ["model", "candidate"])
     gam = _mean_over_replicates(bootstrap_gam(bw).withColumn("model", F.lit("gamLoess"))
                                 .withColumn("candidate", F.lit("span=0.5,degree=1")), ["model", "candidate"])
-    out = lm.unionByName(glm).unionByName(knn).unionByName(gam)
-    if with_svr:
-        svr = _mean_over_replicates(bootstrap_svr(bw).withColumn("model", F.lit("svmLinear"))
-                                    .withColumn("candidate", F.lit("C=1")), ["model", "candidate"])
-        out = out.unionByName(svr)
+    svr = _mean_over_replicates(bootstrap_svr(bw).withColumn("model", F.lit("svmLinear"))
+                                .withColumn("candidate", F.lit("C=1")), ["model", "candidate"])
+    out = lm.unionByName(glm).unionByName(knn).unionByName(gam).unionByName(svr)
     best = Window.partitionBy("model").orderBy(F.asc_nulls_last("rmse"), "candidate")
     return (out.withColumn("selected", F.row_number().over(best) == 1)
             .select("model", "candidate", "rmse", F.col("replicates").cast("long"), "selected"))

@@ -161,15 +161,17 @@ TREND_SERIES = {"home_win_rate": "HOME_TEAM_WINS", "pts_spread": TARGET, "fg_pct
 def trend_smooth(spark: SparkSession, data_dir: str, points: int = 80, level: float = 0.95) -> DataFrame:
     """Smoothed trend over date of three training-row series, with a pointwise band.
 
-    The training rows are summed into date bins on the executors (a bounded
-    table of per-bin counts and sums); a local regression (span 0.75,
-    degree 2) over those bins is evaluated at ``points`` evenly spaced dates.
+    One aggregate sums all three series by game date, which leaves one row per
+    calendar day; a local regression (span 0.75, degree 2) over those days is
+    evaluated at ``points`` evenly spaced dates.
     """
-    train = build_working_set(spark, data_dir).train
-    x = F.unix_date(F.col("GAME_DATE_EST")).cast("double")
+    train = build_working_set(spark, data_dir).train.where(F.col("GAME_DATE_EST").isNotNull())
+    sums = [F.sum(F.pow(F.col(c).cast("double"), p)).alias(f"{name}_{p}") for name, c in TREND_SERIES.items() for p in (1, 2)]
+    days = (train.groupBy(F.unix_date("GAME_DATE_EST").alias("day")).agg(F.count("*").alias("n"), *sums)
+            .orderBy("day").toPandas().astype(float))
     rows = []
-    for name, column in TREND_SERIES.items():
-        curve = trend(train.where(F.col("GAME_DATE_EST").isNotNull()), x, column, points=points, level=level)
+    for name in TREND_SERIES:
+        curve = trend(*(days[c].to_numpy() for c in ("day", "n", f"{name}_1", f"{name}_2")), points=points, level=level)
         rows += [(name, datetime.date(1970, 1, 1) + datetime.timedelta(days=float(d)), float(f), float(lo), float(hi))
                  for d, f, lo, hi in zip(curve["x"], curve["fit"], curve["lo"], curve["hi"])]
     return spark.createDataFrame(rows, "series string, GAME_DATE_EST date, fit double, lo double, hi double")

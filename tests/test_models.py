@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from effectlab.operators.neighbors import collapse_points, knn_predictions
 from effectlab.operators.regression import glm_gaussian, least_squares
 from effectlab.operators.svr import fit_linear_svr
-from effectlab.plans.library_models import svr_linear, training_games
+from effectlab.plans.library_models import forest_model, svr_linear, training_games
 from effectlab.session import Workspace
 
 
@@ -144,3 +144,10 @@ def test_knn_random_points(spark, planted):
         want = _brute_knn(P, y.astype(float), Q, k)
         for (a, b), w in zip(Q, want):
             assert got.loc[(int(a), float(b)), f"pred_{k}"] == pytest.approx(w)
+
+
+def test_forest_beats_the_mean(planted):
+    _, _, y, df = planted
+    assembler, model = forest_model(df, trees=10)
+    fitted = model.transform(assembler.transform(df)).select("PTS_spread", "prediction").toPandas()
+    assert ((fitted["PTS_spread"] - fitted["prediction"]) ** 2).mean() < 0.5 * y.var()
