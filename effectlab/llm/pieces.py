@@ -7,20 +7,22 @@ left.  Symbols that are no piece fall back to their UTF-8 bytes.
 
 No merge crosses a place that no piece spans: the start of a run of spaces, a
 line break, or a letter before a full stop or comma.  Texts are therefore
-encoded word by word, and a worker remembers frequent words.  In every Arrow batch, the words that are new to the worker are
-compared with the sentencepiece library; a difference stops the job.
+encoded word by word, and a worker remembers frequent words.  In every Arrow
+batch, the words that are new to the worker are compared with the sentencepiece
+library; a difference stops the job.
 
 Null texts count as empty and have no ids.  Repeated rows get equal results.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,38 +48,38 @@ class PieceEncoder:
         ids = range(lib.get_piece_size())
         plain = [i for i in ids if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i))]
         self.piece_ids = {lib.id_to_piece(i): i for i in plain}
-        self.scores = {lib.id_to_piece(i): lib.get_score(i) for i in plain}
+        #: Pieces with their place in the agenda: the best score comes first.
+        self.order = {lib.id_to_piece(i): -lib.get_score(i) for i in plain}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(SPACE in piece.lstrip(SPACE) or _CUT.search(piece) for piece in self.piece_ids):
             raise ValueError(f"{model}: its pieces cross word boundaries")
-        self.memo: dict[str, tuple[list[int], str]] = {}
+        #: Ids per word as packed integers and as text; flat values spare the garbage collector.
+        self.memo: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, word: str) -> list[int]:
         """The ids of a word by merging the best-scored adjacent pair again and again."""
+        order, end = self.order, len(word)
         symbols: list[str | None] = list(word)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        scores, agenda = self.scores, []
-
-        def propose(left: int, right: int) -> None:
-            union = symbols[left] + symbols[right]
-            score = scores.get(union)
-            if score is not None:
-                heapq.heappush(agenda, (-score, left, right, union))
-
-        for i in range(len(symbols) - 1):
-            propose(i, i + 1)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        agenda = [(order[union], i, i + 1, union) for i, union in enumerate(map(add, word, word[1:])) if union in order]
+        heapify(agenda)
         while agenda:
-            _, left, right, union = heapq.heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != union:
+            _, left, right, union = heappop(agenda)
+            first, second = symbols[left], symbols[right]
+            if first is None or second is None or first + second != union:
                 continue
             symbols[left], symbols[right] = union, None
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-                propose(left, after[left])
-            if before[left] >= 0:
-                propose(before[left], left)
+            after[left] = following = after[right]
+            if following < end:
+                before[following] = left
+                longer = union + symbols[following]
+                if longer in order:
+                    heappush(agenda, (order[longer], left, following, longer))
+            previous = before[left]
+            if previous >= 0:
+                longer = symbols[previous] + union
+                if longer in order:
+                    heappush(agenda, (order[longer], previous, left, longer))
         out: list[int] = []
         for symbol in symbols:
             if symbol is not None:
@@ -93,7 +95,7 @@ class PieceEncoder:
             own = self.merge(word)
             if own != ids[2:]:
                 raise ValueError(f"{word!r}: ids {own} differ from the library's {ids[2:]}")
-            self.memo[word] = own, ",".join(map(str, own))
+            self.memo[word] = array("i", own).tobytes(), ",".join(map(str, own))
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], str]]:
         """Per text its ids, as a list and as comma-joined decimals."""
@@ -104,7 +106,7 @@ class PieceEncoder:
         self.learn(list(new))
         for words in split:
             found = [self.memo[w] for w in words]
-            yield list(chain.from_iterable([x[0] for x in found])), ",".join([x[1] for x in found])
+            yield array("i", b"".join([x[0] for x in found])).tolist(), ",".join([x[1] for x in found])
         for word in new:
             if len(word) > MEMO_CHARS:
                 del self.memo[word]
