@@ -34,8 +34,10 @@ _LETTER = r"[^\W\d_²]"
 #: Besides the starts of runs of spaces, places inside words that no piece spans.
 _CUT = re.compile(rf"\n|{_LETTER}[.,]")
 _WORDS = re.compile(rf"{SPACE}*+{_LETTER}++(?=[.,])|{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: Words remembered by a worker with their ids, and the longest that is remembered.
+#: New words after which a worker forgets those not met since the last time, and the longest word that is remembered.
 MEMO_WORDS, MEMO_CHARS = 300_000, 40
+#: New words that are compared with the library in one call.
+COMPARED = 1000
 
 
 class PieceEncoder:
@@ -53,8 +55,10 @@ class PieceEncoder:
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if any(SPACE in piece.lstrip(SPACE) or _CUT.search(piece) for piece in self.piece_ids):
             raise ValueError(f"{model}: its pieces cross word boundaries")
-        #: Ids per word as packed integers and as text; flat values spare the garbage collector.
-        self.memo: dict[str, tuple[bytes, str]] = {}
+        self.digits = [str(i) for i in ids]
+        #: Packed ids per word: words met lately, and those met before.
+        self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """The ids of a word by merging the best-scored adjacent pair again and again."""
@@ -88,25 +92,29 @@ class PieceEncoder:
         return out
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words and compare each with the library."""
-        # A leading line break keeps the library's own space prefix apart: it adds two ids.
-        expected = self.library.encode(["\n" + w for w in words], num_threads=1)
-        for word, ids in zip(words, expected):
-            own = self.merge(word)
-            if own != ids[2:]:
-                raise ValueError(f"{word!r}: ids {own} differ from the library's {ids[2:]}")
-            self.memo[word] = array("i", own).tobytes(), ",".join(map(str, own))
+        """Encode new words and compare them with the library."""
+        line_break = self.merge("\n")
+        for at in range(0, len(words), COMPARED):
+            some = words[at:at + COMPARED]
+            own = [self.merge(word) for word in some]
+            # Line breaks keep the words apart, and the first one the library's own space prefix.
+            expected = self.library.encode("\n" + "\n".join(some))[1:]
+            if expected != [i for ids in own for i in (*line_break, *ids)]:
+                raise ValueError(f"ids differ from the library's for a word of {some!r}")
+            self.memo.update((word, array("i", ids).tobytes()) for word, ids in zip(some, own))
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], str]]:
         """Per text its ids, as a list and as comma-joined decimals."""
         split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = {w for words in split for w in words if w not in self.memo}
-        if len(self.memo) + len(new) > MEMO_WORDS:
-            self.memo, new = {}, {w for words in split for w in words}
-        self.learn(list(new))
-        for words in split:
-            found = [self.memo[w] for w in words]
-            yield array("i", b"".join([x[0] for x in found])).tolist(), ",".join([x[1] for x in found])
+        words = set().union(*split)
+        if len(self.memo) > MEMO_WORDS:
+            self.memo, self.older = {}, self.memo
+        new = words.difference(self.memo)
+        self.memo.update((word, self.older[word]) for word in new & self.older.keys())
+        self.learn(list(new.difference(self.older)))
+        for found in split:
+            ids = array("i", b"".join(map(self.memo.__getitem__, found))).tolist()
+            yield ids, ",".join([self.digits[i] for i in ids])
         for word in new:
             if len(word) > MEMO_CHARS:
                 del self.memo[word]
