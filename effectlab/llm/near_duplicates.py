@@ -73,18 +73,15 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, classes, kept, keys = [], [], [], []
+        sizes, classes, kept = [], [], []
         for text in batch.column("text"):
             found = shingle_set(text.as_py())
-            sketch = found[:SKETCH]
             sizes.append(len(found))
             classes.append(blake2b(found.tobytes(), digest_size=16).digest())
-            kept.append(sketch.view(np.int64))
-            keys.append(_scatter(sketch[:-1] * _MIX[0] + sketch[1:] * _MIX[1]).view(np.int64))
+            kept.append(found[:SKETCH].view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()),
-             pa.array(kept, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "class", "sketch", "keys"])
+             pa.array(kept, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "class", "sketch"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +131,15 @@ def near_duplicates(docs: DataFrame, work: Workspace) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = work.write(docs.mapInArrow(
-        _sketches, "doc_id long, n_shingles long, class binary, sketch array<long>, keys array<long>"), "sketches")
+        _sketches, "doc_id long, n_shingles long, class binary, sketch array<long>"), "sketches")
     classes = work.write(rows.where("n_shingles > 0").groupBy("class").agg(
-        F.min_by(F.struct("doc_id", "n_shingles", "sketch", "keys"), "doc_id").alias("first"))
+        F.min_by(F.struct("doc_id", "n_shingles", "sketch"), "doc_id").alias("first"))
         .select("class", "first.*"), "classes")
 
-    postings = classes.select("doc_id", F.explode("keys").alias("key"))
+    # Keys are made where they are needed: stored or shuffled beside the sketch, they would double its size.
+    n_keys = F.size("sketch") - 1
+    keys = F.zip_with(F.slice("sketch", 1, n_keys), F.slice("sketch", 2, n_keys), lambda x, y: F.xxhash64(x, y))
+    postings = classes.select("doc_id", F.explode(keys).alias("key"))
     lists = postings.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = work.write(postings.join(lists, "key"), "shared")
     partners = (shared.where("doc_id <> first").groupBy("doc_id", "first").count()
@@ -172,7 +172,7 @@ def _unsettled(shared: DataFrame, members: DataFrame, classes: DataFrame) -> Dat
     told = (shared.join(members.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
     counted = (told.groupBy("doc_id", "component").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("lists"))
-               .join(classes.select("doc_id", F.size("keys").alias("m")), "doc_id"))
+               .join(classes.select("doc_id", (F.size("sketch") - 1).alias("m")), "doc_id"))
     spare = F.floor(F.col("m") / 6).cast("int")
     entries = counted.select("doc_id", "component", F.explode(F.slice(
         "lists", F.lit(1), F.greatest(F.size("lists") - spare, F.lit(0)))).alias("list")).select(
