@@ -119,7 +119,7 @@ def features(docs: DataFrame, lexicons: list[dict[str, float]], keep: str = "")
     return docs.mapInArrow(run, schema)
 
 
-def learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
+def learn_lexicons(sample: DataFrame, work: Workspace) -> list[dict[str, float]]:
     """Lexicons of half 1, of half 0 and of all of ``sample`` (``text, label, half``), with log likelihood ratios."""
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +135,8 @@ def learn_lexicons(sample: DataFrame) -> list[dict[str, float]]:
     count = lambda label, half: F.count(F.when((F.col("label") == label) & (F.col("half") == half), 1))
     counted = sample.mapInArrow(terms, "term string, label int, half int").groupBy("term").agg(
         *(count(label, half).alias(f"n{label}{half}") for label in (0, 1) for half in (0, 1)))
+    # Every lexicon asks for this support, so the terms are counted once and few are stored.
+    counted = work.write(counted.where(F.col("n10") + F.col("n11") >= SUPPORT), "terms")
     lexicons = []
     for halves in ((1,), (0,), (0, 1)):
         toxic, clean = (sum((F.col(f"n{label}{h}") for h in halves), F.lit(0)) for label in (1, 0))
@@ -165,7 +167,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataF
         score = F.lit(float(next(iter(shares), 0)))
         return docs.select("doc_id", score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"))
 
-    lexicons = learn_lexicons(sample)
+    lexicons = learn_lexicons(sample, work)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     known = assembler.transform(work.write(
         features(sample, lexicons[:2], "label int, fold int").coalesce(4), "known"))
