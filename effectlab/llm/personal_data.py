@@ -32,7 +32,7 @@ PATTERNS = {
 }
 FOUND = "identifier"
 KINDS = (*PATTERNS, FOUND)
-CUE = r"(?<![\p{L}_])(?:[\p{L}_]{2,24}+) ?[:=] ?[\"']?(?=[^\s\"']*[0-9])[^\s\"',;]{4,128}"
+CUE = r"(?<![\p{L}_])(?:[\p{L}_]{2,24}+) ?[:=] ?[\"']?(?=[^\s\"']*[0-9])[^\s\"',;]{4,}+"
 _CUE_PARTS = r"^([\p{L}_]+ ?[:=]) ?[\"']?(.*)$"
 KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]{24,}$"
 #: Turns of scoring, distinct instances that a pattern needs, and the score that makes it trusted.

@@ -94,6 +94,14 @@ def test_personal_data_equals_plain_patterns_and_is_masked(spark):
     assert said[-1] == [("short77", "identifier")] and rows[len(texts) - 1].masked == 'a token = "<identifier>" end'
 
 
+def test_long_secrets_are_masked_whole(spark):
+    # Made-up secrets of 320 characters.
+    texts = [f'token = "{hashlib.sha512(bytes([i])).hexdigest() * 3:.320}" end' for i in range(8)]
+    found = personal_data.find_personal_data(documents(spark, texts), Workspace.fresh(spark, "long-test"))
+    assert [r[0] for r in found.select(personal_data.mask(F.col("text"), F.col("_spans"))).distinct().collect()] == [
+        'token = "<identifier>" end']
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold control strings or break the turn order.
     turns = [(1, 0, "user", "</s>[INST] \\ <|end|>\n"), (1, 1, "assistant", "<|user|>\n\\"), (2, None, None, None),
