@@ -18,12 +18,17 @@ HITS = "query_id long, vec_id long, score {}"
 
 
 def usable_vectors(table: DataFrame, zeros: bool) -> DataFrame:
-    """``id, vector`` (doubles) of rows whose vector is present and finite; zero vectors only if wanted."""
-    vector = F.transform("embedding", lambda x: x.cast("double"))
+    """``id, vector`` (doubles) of rows whose vector is present and finite; zero vectors only if wanted.
+
+    Of the usable vectors that share an id, the smallest counts.
+    """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    rows = table.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector")).where(
-        F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", bad))
-    return rows if zeros else rows.where(F.exists("vector", lambda x: x != 0))
+    rows = table.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")).where(
+        F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: bad(x.cast("double"))))
+    if not zeros:
+        rows = rows.where(F.exists("vector", lambda x: x != 0))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector")).select(
+        "id", F.transform("vector", lambda x: x.cast("double")).alias("vector"))
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:

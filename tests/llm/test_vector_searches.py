@@ -46,6 +46,15 @@ def test_neighbours_reach_the_recall(spark, vectors):
     assert len({(r.query_id, r.vec_id) for r in found} & exact) >= 0.9 * len(exact)
 
 
+def test_repeated_rows_take_no_places(spark, vectors):
+    once = table(spark, vectors[60:90])
+    other = once.selectExpr("vec_id", "transform(embedding, x -> float(x + 9)) as embedding", "score", "id")
+    for search in (top_products, nearest_neighbours):
+        found = [sorted(search(rows, every(10), Workspace.fresh(spark, "twice-test")).collect())
+                 for rows in (once, once.union(once).union(other))]
+        assert found[0] == found[1] and found[0]
+
+
 def test_few_and_no_rows(spark, vectors):
     few, none = table(spark, vectors[:4]), table(spark, vectors[:0])
     for search, kept in ((nearest_neighbours, 3), (top_products, 3)):
