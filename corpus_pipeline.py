@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 stored and read again.  All stages but the last return the columns of the
-documents table.
+documents table.  Ids may be null or repeated: every row is judged by itself.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = toxicity.score_toxicity(docs, labels, Workspace.fresh(spark, "toxicity"))
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    scored = toxicity.score_toxicity(docs.select(*COLUMNS), labels, Workspace.fresh(spark, "toxicity"), whole=True)
+    return scored.where("predicted = 0").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs, Workspace.fresh(spark, "near-duplicates"))
-    return docs.join(found.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    work = Workspace.fresh(spark, "near-duplicates")
+    # The rows' own keys are stored before use, because they can change when they are computed again.
+    rows = work.write(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")), "rows")
+    found = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), work)
+    copies = found.where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

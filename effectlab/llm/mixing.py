@@ -4,8 +4,8 @@ Documents are summed into cells, one per combination of source, language and
 topic.  Iterative proportional fitting rakes the cells' token weights until
 each margin holds its target share; no cell may get more tokens than it has.
 A document is then drawn with its cell's share as probability.  The draw
-depends on the document's id alone, so it is the same in every run and for
-repeated rows.
+depends on the document's id alone, or on its text if it has none, so it is the
+same in every run and for repeated rows.
 
 Targets flatten the corpus: a value's share is its own share to the power
 ``FLATTEN``, so that large sources give up weight to small ones.  Null keys
@@ -85,7 +85,8 @@ def mix(docs: DataFrame, work: Workspace, keep: float = KEEP, flatten: float = F
     keys = [f"_mix_{name}" for name in MARGINS]
     cells = work.write(marked.groupBy(*keys).agg(F.sum("_mix_tokens").alias("tokens")), "cells")
     share = rake(cells, work, keep, flatten).select(*keys, (F.col("weight") / F.col("tokens")).alias("_mix_probability"))
-    draw = F.pmod(F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long")), F.lit(1 << 52)) / float(1 << 52)
+    own = F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long"), F.when(F.col("doc_id").isNull(), F.col("text")))
+    draw = F.pmod(own, F.lit(1 << 52)) / float(1 << 52)
     return marked.join(share, keys).withColumn("_mix_kept", draw < F.col("_mix_probability"))
 
 

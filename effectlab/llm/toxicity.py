@@ -28,6 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from effectlab.llm.labelled import id_checksum, labelled_sample
 from effectlab.session import Workspace
@@ -105,7 +106,7 @@ def features(docs: DataFrame, lexicons: list[dict[str, float]], keep: str = "")
     With two lexicons, rows whose ``half`` is 0 are scored with the first.
     """
     schema = f"doc_id long, {keep + ', ' if keep else ''}" + ", ".join(f"{f} double" for f in FEATURES)
-    names = [x.split()[0] for x in keep.split(",")] if keep else []
+    names = StructType.fromDDL(keep).names if keep else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = [WordMarks(x) for x in lexicons]
@@ -156,16 +157,22 @@ def learn_lexicons(sample: DataFrame, work: Workspace) -> list[dict[str, float]]
     return out
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
-    """Per row of ``docs`` (``doc_id``, ``text``): ``score`` between 0 and 1 and ``predicted``."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def score_toxicity(docs: DataFrame, labels: DataFrame, work: Workspace, whole: bool = False) -> DataFrame:
+    """Per row of ``docs`` (``doc_id``, ``text``): ``score`` between 0 and 1 and ``predicted``.
+
+    With ``whole``, the struct ``row`` holds the row itself, for callers whose ids may be null or repeated.
+    """
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *row)
+    more = ["row"] if whole else []
+    schema = f"row {docs.schema['row'].dataType.simpleString()}" if whole else ""
     sample = work.write(labelled_sample(docs, labels, "toxic", FOLDS, HELD_OUT, LABELLED)
                         .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(8)).cast("int"))
                         .withColumn("half", F.col("fold") % 2), "sample")
     shares = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(shares) < 2:
         score = F.lit(float(next(iter(shares), 0)))
-        return docs.select("doc_id", score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"))
+        return docs.select("doc_id", score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted"), *more)
 
     lexicons = learn_lexicons(sample, work)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -179,11 +186,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataF
     raw = vector_to_array("probability")[1]
     curve = IsotonicRegression(labelCol="label", featuresCol="raw", predictionCol="calibrated").fit(
         trees.transform(rest).select("label", raw.alias("raw")))
-    scored = curve.transform(trees.transform(assembler.transform(features(docs, lexicons[2:])))
-                             .select("doc_id", raw.alias("raw")))
+    scored = curve.transform(trees.transform(assembler.transform(features(docs, lexicons[2:], schema)))
+                             .select("doc_id", raw.alias("raw"), *more))
     # A hundredth of the trees' own output orders rows that share a calibrated step.
     return (scored.withColumn("score", 0.99 * F.col("calibrated") + 0.01 * F.col("raw"))
-            .select("doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
+            .select("doc_id", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), *more))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
