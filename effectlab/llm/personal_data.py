@@ -1,18 +1,21 @@
 """Personal data in texts: fixed patterns, and identifiers found by their context.
 
 Email addresses, IP addresses, payment cards and phone numbers are found by
-patterns; they are the known entities.  A second search looks at values behind
-a cue, as in ``phone: 555-0100`` or ``token = "..."``.  The cue with its sign is
-a lexical pattern, the value an instance, and together they form a graph.
+patterns; they are the known entities.  A second search looks at every value
+with a digit, in prose (``call 555-0100``) or behind a cue (``token = "..."``).
+The words around a value are its lexical patterns: the word or cue before it,
+the two before it, and the word after it.  Words that stand beside anything,
+such as articles, say nothing about a value: a pattern counts only if a fair
+share of its uses is beside a value.  Patterns and values form a graph.
 Known entities and long random-looking keys start with score 1.  Each turn, a
 pattern's score is the mean score of its distinct instances, and an instance
-takes the best score of its patterns.  Values behind patterns that end with a
+takes the best score of its patterns.  Values beside patterns that end with a
 high score are identifiers too, whatever they look like.
 
 Positions count code points and ends are exclusive.  Null texts count as empty
 and have no spans.  Repeated rows get equal results.  Everything runs as column
-expressions: matches are numbered inside their row, and only cues and values
-are shuffled.
+expressions: matches are numbered inside their row, and only patterns and
+values are shuffled.
 """
 
 from __future__ import annotations
@@ -32,25 +35,41 @@ PATTERNS = {
 }
 FOUND = "identifier"
 KINDS = (*PATTERNS, FOUND)
-CUE = r"(?<![\p{L}_])(?:[\p{L}_]{2,24}+) ?[:=] ?[\"']?(?=[^\s\"']*[0-9])[^\s\"',;]{4,}+"
-_CUE_PARTS = r"^([\p{L}_]+ ?[:=]) ?[\"']?(.*)$"
+# A value starts behind a space or sign.  Behind a cue it runs to its delimiter; numbers in groups are one value.
+_START, _END = r"(?<![^\s\"',;:=(\[<{|])", r"(?![^\s\"',;:!?.)\]}>])"
+_NUMBER = r"\(?[0-9]++(?:[().-]++[0-9]++)*+" + _END
+VALUE = "|".join([
+    PATTERNS["email"], PATTERNS["phone"], rf"{_START}{_NUMBER}(?:\)? {_NUMBER})*+",
+    r"(?<=[\p{L}_] ?[:=] ?[\"']?)[^\s\"',;]{4,}+",
+    _START + r"(?![\p{L}_]++[:=])[^\s\"',;:=(\[<{|0-9]*+[0-9](?:[^\s\"',;]*[^\s\"',;.!?)\]}>:])?"])
+SHORTEST = 4
+_BEFORE = r"(?<![\p{L}_])(?:[\p{L}_]++[^\p{L}_]++)?+[\p{L}_]++[^\p{L}_]*+$"
 KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]{24,}$"
 #: Turns of scoring, distinct instances that a pattern needs, and the score that makes it trusted.
 TURNS, SUPPORT, TRUSTED = 3, 5, 0.6
+#: Least share of a pattern's words in all texts that must stand beside a value.
+SPECIFIC = 0.1
 
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _parts(text: Column, pattern: str) -> Column:
+    """Every match of a pattern (``hit``) with the text before it and after it, up to the next ones."""
+    gaps = F.split(text, pattern)
+    return F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"),
+                        F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"))
+
+
 def _matches(text: Column, kind: str, pattern: str, valid) -> Column:
     """Spans of a pattern: the gaps between matches, and the matches, give their positions."""
-    both = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"))
+    both = _parts(text, pattern)
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.coalesce(F.length(pair["hit"]), F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.coalesce(valid(pair["hit"]), F.lit(False)), F.array_append(
+        return F.struct(end.alias("at"), F.when(F.coalesce(valid(pair), F.lit(False)), F.array_append(
             state["found"], span)).otherwise(state["found"]).alias("found"))
 
     return F.aggregate(both, start, step, lambda state: state["found"])
@@ -84,19 +103,44 @@ def _value_score(value: Column) -> Column:
     return F.when(known, 1.0).otherwise(0.0)
 
 
-def _cue_parts(hit: Column) -> tuple[Column, Column]:
-    """The pattern and the value of a cue match."""
-    return (F.lower(F.replace(F.regexp_extract(hit, _CUE_PARTS, 1), F.lit(" "), F.lit(""))),
-            F.regexp_extract(hit, _CUE_PARTS, 2))
+def _is_candidate(hit: Column) -> Column:
+    return (F.length(hit) >= SHORTEST) & (hit.rlike("[0-9]") | hit.contains("@"))
+
+
+def _contexts(part: Column) -> Column:
+    """The lexical patterns around a value: ``word _`` or ``cue= _``, ``two words _`` and ``_ word``."""
+    tail = F.lower(F.regexp_extract(part["gap"], _BEFORE, 0))
+    words = F.regexp_extract_all(tail, F.lit(r"[\p{L}_]+"), 0)
+    sign = F.regexp_extract(tail, r"[\p{L}_] ?([:=]) ?[\"']?$", 1)
+    last, after = F.concat(F.get(words, F.size(words) - 1), sign), F.regexp_extract(part["next"], r"^[^\p{L}_]*+([\p{L}_]++)", 1)
+    return F.array_compact(F.array(
+        F.concat(last, F.lit(" _")), F.when(F.size(words) > 1, F.concat(F.get(words, F.lit(0)), F.lit(" "), last, F.lit(" _"))),
+        F.when(after != "", F.concat(F.lit("_ "), F.lower(after)))))
+
+
+def _specific(edges: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns with enough distinct values whose words mostly do not stand elsewhere."""
+    words = F.regexp_replace("pattern", "^_ | _$", "")
+    able = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.sum("times").alias("times")).where(
+        F.col("n") >= SUPPORT).withColumn("words", words)
+    said = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}_]+"), 0)
+    pairs = F.zip_with("said", F.slice("said", F.lit(2), F.size("said")), lambda a, b: F.concat(a, F.lit(" "), b))
+    # A cue's sign makes it specific; the words of all other patterns are counted.
+    uses = (texts.select(said.alias("said")).select(F.explode(F.concat("said", pairs)).alias("words"))
+            .join(F.broadcast(able.select("words").distinct()), "words", "left_semi").groupBy("words").agg(F.count("*").alias("uses")))
+    return able.join(uses, "words", "left").where(
+        F.col("words").rlike("[:=]$") | (F.col("times") >= SPECIFIC * F.col("uses"))).select("pattern")
 
 
 def trusted_patterns(texts: DataFrame, work: Workspace) -> DataFrame:
-    """Cues (``pattern``) whose values are mostly identifiers, from the column ``text``."""
-    hits = texts.where(F.col("text").contains(":") | F.col("text").contains("=")).select(
-        F.explode(F.regexp_extract_all("text", F.lit(CUE), 0)).alias("hit"))
-    pattern, value = _cue_parts(F.col("hit"))
-    edges = work.write(hits.select(pattern.alias("pattern"), value.alias("value")).distinct()
-                       .withColumn("known", _value_score(F.col("value"))), "edges")
+    """Patterns (``pattern``) whose values are mostly identifiers, from the column ``text``."""
+    parts = F.filter(_parts(F.col("text"), VALUE), lambda p: _is_candidate(p["hit"]))
+    found = texts.where(F.col("text").rlike("[0-9@]")).select(F.explode(F.transform(parts, lambda p: F.struct(
+        p["hit"].alias("value"), _contexts(p).alias("patterns")))).alias("found"))
+    edges = work.write(found.select(F.explode("found.patterns").alias("pattern"), "found.value")
+                       .groupBy("pattern", "value").agg(F.count("*").alias("times"))
+                       .withColumn("known", _value_score(F.col("value"))), "all-edges")
+    edges = work.write(edges.join(_specific(edges, texts), "pattern", "left_semi"), "edges")
     scores = edges.select("value", F.col("known").alias("score")).distinct()
     for turn in range(TURNS):
         patterns = work.write(edges.join(scores, "value").groupBy("pattern").agg(
@@ -110,22 +154,20 @@ def find_personal_data(docs: DataFrame, work: Workspace) -> DataFrame:
     """All rows and columns of ``docs`` with ``_spans``: sorted by start, then kind (an index into ``KINDS``)."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     patterns = trusted_patterns(docs.select(text.alias("text")), work)
-    # Cues are words of at most 24 letters; only those with support and a high score are gathered.
+    # Only patterns with support and a high score are gathered.
     trusted = patterns.agg(F.collect_set("pattern").alias("_trusted"))
     # A cheap test first: most texts hold nothing that a pattern could match.
     may = {"email": text.contains("@"), "ip": text.rlike(r"[0-9]\.[0-9]"), "card": text.rlike("[0-9][ -]?[0-9]"),
            "phone": text.contains("+")}
     none = F.array().cast(SPAN)
-    known = F.concat(*(F.when(may[kind], _matches(text, kind, pattern, VALID[kind])).otherwise(none)
+    known = F.concat(*(F.when(may[kind], _matches(text, kind, pattern, lambda part, kind=kind: VALID[kind](part["hit"]))).otherwise(none)
                        for kind, pattern in PATTERNS.items()))
-    cue = lambda hit: F.array_contains(F.col("_trusted"), _cue_parts(hit)[0])
-    behind = F.when((F.size("_trusted") > 0) & (text.contains(":") | text.contains("=")), F.transform(
-        _matches(text, FOUND, CUE, cue), lambda s: F.struct(
-            (s["end"] - F.length(_cue_parts(F.substring(text, s["start"] + 1, s["end"] - s["start"]))[1])).alias("start"),
-            s["kind"].alias("kind"), s["end"].alias("end")))).otherwise(none)
-    found = docs.join(F.broadcast(trusted)).withColumn("_known", known).withColumn("_behind", behind)
-    apart = F.filter("_behind", lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return found.withColumn("_spans", F.sort_array(F.concat("_known", apart))).drop("_trusted", "_known", "_behind")
+    beside = lambda part: _is_candidate(part["hit"]) & F.arrays_overlap(_contexts(part), F.col("_trusted"))
+    others = F.when((F.size("_trusted") > 0) & text.rlike("[0-9]"), _matches(text, FOUND, VALUE, beside)).otherwise(none)
+    found = docs.join(F.broadcast(trusted)).withColumn("_known", known).withColumn("_others", others)
+    # A long key may hold a run that looks like a card; only values inside a known entity are left out.
+    apart = F.filter("_others", lambda s: ~F.exists("_known", lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])))
+    return found.withColumn("_spans", F.sort_array(F.concat("_known", apart))).drop("_trusted", "_known", "_others")
 
 
 def _listed(spans: Column) -> Column:

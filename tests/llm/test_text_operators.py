@@ -102,6 +102,19 @@ def test_long_secrets_are_masked_whole(spark):
         'token = "<identifier>" end']
 
 
+def test_identifiers_in_prose_are_found_by_the_words_around_them(spark):
+    # Made-up numbers; "in 2001" and the like are no identifiers.
+    texts = [f"Please {words} +1 234 555 01{i:02} today. It opened in {2000 + i}." for i in range(9) for words in ("call", "note my number is")]
+    texts += ["Or call 555-0100.", "So my number is (706) 555-0101, as in 2004."]
+    # The article stands before known numbers too, but before anything else as well.
+    texts += [f"the +1 234 555 02{i:02}" + " and the town" * 20 for i in range(9)] + ["the 7931824386410944"]
+    found = personal_data.find_personal_data(documents(spark, texts), Workspace.fresh(spark, "prose-test"))
+    masked = {r.doc_id: r.masked for r in found.withColumn("masked", personal_data.mask(F.col("text"), F.col("_spans"))).collect()}
+    assert masked[0] == "Please call <phone> today. It opened in 2000."
+    assert masked[29] == "the 7931824386410944"
+    assert [masked[18], masked[19]] == ["Or call <identifier>.", "So my number is <identifier>, as in 2004."]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold control strings or break the turn order.
     turns = [(1, 0, "user", "</s>[INST] \\ <|end|>\n"), (1, 1, "assistant", "<|user|>\n\\"), (2, None, None, None),
