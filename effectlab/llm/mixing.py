@@ -26,11 +26,11 @@ KEEP, FLATTEN = 0.5, 0.7
 #: Raking ends when no cell moves by more than this share of its tokens, or after so many rounds.
 CLOSE, ROUNDS = 1e-3, 25
 BYTES_PER_TOKEN = 4
-#: A text's topic is the first whose pattern occurs in it.
+#: A text's topic is the first whose pattern occurs in it, also when its contact data is masked.
 TOPICS = {
     "licences": r"(?i)licen[cs]ed? ",
     "credentials": r"(?i)(?:token|password|secret) ?[:=]",
-    "contacts": r"@[A-Za-z0-9-]+\.|\+[0-9]",
+    "contacts": r"@[A-Za-z0-9-]+\.|\+[0-9]|<(?:email|phone)>",
     "tables": r" \| \S+ \| ",
 }
 OTHER_TOPIC = "prose"

@@ -138,6 +138,14 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.where("_mix_kept").count() == pytest.approx(1200, rel=0.1)
 
 
+def test_masked_texts_keep_their_topic(spark):
+    # Made-up contact data.
+    docs = documents(spark, ["write to a@b.example today", "call +1 234 555 0100 today", "plain words"])
+    found = personal_data.find_personal_data(docs, Workspace.fresh(spark, "topic-test"))
+    topics = found.select(*(mixing.topic_of(t) for t in (F.col("text"), personal_data.mask(F.col("text"), F.col("_spans")))))
+    assert sorted(map(tuple, topics.collect())) == [("contacts", "contacts")] * 2 + [("prose", "prose")]
+
+
 def test_classifiers_learn_and_handle_missing_labels(spark):
     clean = [f"A plain sentence number {i} about rivers, towns and weather." for i in range(120)]
     texts = ODD + clean + [t + " You worthless idiot, idiot!" for t in clean[:60]] + [t.upper().replace(" ", "!! ") for t in clean[:60]]
