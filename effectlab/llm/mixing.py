@@ -7,8 +7,9 @@ A document is then drawn with its cell's share as probability.  The draw
 depends on the document's id alone, or on its text if it has none, so it is the
 same in every run and for repeated rows.
 
-Targets flatten the corpus: a value's share is its own share to the power
-``FLATTEN``, so that large sources give up weight to small ones.  Null keys
+A table of targets gives the wanted shares.  Values without one share what is
+left, and by default everything, in flattened shares: a value's own share to the
+power ``FLATTEN``, so that large sources give up weight to small ones.  Null keys
 count as empty ones.  Null and empty texts weigh one token.  An empty table
 gives an empty result.  Everything runs as column expressions.
 """
@@ -54,9 +55,23 @@ def _keys(docs: DataFrame) -> list[Column]:
     return [value(name).alias(f"_mix_{name}") for name in MARGINS]
 
 
-def rake(cells: DataFrame, work: Workspace, keep: float = KEEP, flatten: float = FLATTEN) -> DataFrame:
+def _with_targets(values: DataFrame, targets: DataFrame, key: str) -> DataFrame:
+    """Put the wanted shares in the place of ``part``; the other values divide the rest by theirs."""
+    wanted = targets.groupBy(F.coalesce(F.col("value").cast("string"), F.lit("")).alias(key)).agg(
+        F.sum("share").cast("double").alias("wanted"))
+    values = values.join(wanted, key, "left")
+    given, others = values.agg(F.sum("wanted"), F.sum(F.when(F.col("wanted").isNull(), F.col("part")))).first()
+    if given is None:
+        return values
+    return values.withColumn("part", F.coalesce("wanted", F.col("part") * (max(0.0, 1 - given) / (others or 1.0))))
+
+
+def rake(cells: DataFrame, work: Workspace, keep: float = KEEP, flatten: float = FLATTEN,
+         targets: DataFrame | None = None) -> DataFrame:
     """Cells (``_mix_`` margins and ``tokens``) with ``weight``, the tokens that each should give.
 
+    ``targets`` holds ``margin`` (one of ``MARGINS``), ``value`` and ``share``, from 0 to 1.
+
     There is a cell per combination of keys that occurs, so the table is small next to the documents.
     """
     of = lambda name, by: F.sum(name).over(Window.partitionBy(*by))
@@ -64,13 +79,15 @@ def rake(cells: DataFrame, work: Workspace, keep: float = KEEP, flatten: float =
     for name in MARGINS:
         key = f"_mix_{name}"
         values = cells.groupBy(key).agg(F.pow(F.sum("tokens") / F.lit(total or 1.0), F.lit(flatten)).alias("part"))
+        if targets is not None:
+            values = _with_targets(values, targets.where(F.col("margin") == name), key)
         parts = values.agg(F.sum("part")).first()[0] or 1.0
         cells = cells.join(values.select(key, (F.col("part") / parts * keep * total).alias(f"_target_{name}")), key)
     current = work.write(cells.withColumn("weight", F.col("tokens") * keep), "rake-0")
     for turn in range(1, ROUNDS + 1):
         moved = current.withColumn("before", F.col("weight"))
         for name in MARGINS:
-            factor = F.col(f"_target_{name}") / of("weight", [f"_mix_{name}"])
+            factor = F.coalesce(F.try_divide(F.col(f"_target_{name}"), of("weight", [f"_mix_{name}"])), F.lit(0.0))
             moved = moved.withColumn("weight", F.least(F.col("weight") * factor, F.col("tokens")))
         current = work.write(moved, f"rake-{turn}")
         step = current.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.col("tokens"))).first()[0]
@@ -79,12 +96,14 @@ def rake(cells: DataFrame, work: Workspace, keep: float = KEEP, flatten: float =
     return current
 
 
-def mix(docs: DataFrame, work: Workspace, keep: float = KEEP, flatten: float = FLATTEN) -> DataFrame:
+def mix(docs: DataFrame, work: Workspace, keep: float = KEEP, flatten: float = FLATTEN,
+        targets: DataFrame | None = None) -> DataFrame:
     """All rows and columns of ``docs`` with ``_mix_`` keys, ``_mix_tokens``, ``_mix_probability`` and ``_mix_kept``."""
     marked = docs.select("*", *_keys(docs), token_weight(F.col("text")).alias("_mix_tokens"))
     keys = [f"_mix_{name}" for name in MARGINS]
     cells = work.write(marked.groupBy(*keys).agg(F.sum("_mix_tokens").alias("tokens")), "cells")
-    share = rake(cells, work, keep, flatten).select(*keys, (F.col("weight") / F.col("tokens")).alias("_mix_probability"))
+    share = rake(cells, work, keep, flatten, targets).select(
+        *keys, (F.col("weight") / F.col("tokens")).alias("_mix_probability"))
     own = F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long"), F.when(F.col("doc_id").isNull(), F.col("text")))
     draw = F.pmod(own, F.lit(1 << 52)) / float(1 << 52)
     return marked.join(share, keys).withColumn("_mix_kept", draw < F.col("_mix_probability"))

@@ -138,6 +138,18 @@ def test_mix_reaches_its_targets(spark):
     assert mixed.where("_mix_kept").count() == pytest.approx(1200, rel=0.1)
 
 
+def test_mix_follows_wanted_shares(spark):
+    docs = spark.range(4000).selectExpr(
+        "id as doc_id", "repeat('word ', 20) as text", "'en' as lang",
+        "case when id % 10 < 6 then 'big' when id % 10 < 9 then 'small' else 'none' end as source")
+    wanted = spark.createDataFrame([("source", "big", 0.4), ("source", "small", 0.6), ("source", "none", 0.0)],
+                                   "margin string, value string, share double")
+    for targets in (wanted, wanted.where("value <> 'big'")):
+        mixed = mixing.mix(docs, Workspace.fresh(spark, "wanted-test"), keep=0.3, targets=targets)
+        found = {r.source: r.tokens for r in mixed.groupBy("source").agg(F.sum("_mix_probability").alias("tokens")).collect()}
+        assert found == pytest.approx({"big": 480, "small": 720, "none": 0}, abs=1)
+
+
 def test_masked_texts_keep_their_topic(spark):
     # Made-up contact data.
     docs = documents(spark, ["write to a@b.example today", "call +1 234 555 0100 today", "plain words"])
