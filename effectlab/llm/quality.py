@@ -42,7 +42,7 @@ class WordShapes(dict):
     """Term number of each word's shape, remembered up to a bound."""
 
     def __missing__(self, word: str) -> int:
-        shape = word[:200]
+        shape = word
         for pattern, sign in _RUNS:
             shape = pattern.sub(sign, shape)
         if len(self) > 300_000:

@@ -170,6 +170,11 @@ def test_classifiers_learn_and_handle_missing_labels(spark):
         assert score(labels.limit(0)).select("score").distinct().count() == 1
 
 
+def test_the_whole_word_makes_its_shape():
+    shapes, start = quality.WordShapes(), "漢。" * 150
+    assert shapes[start + "Ab9"] != shapes[start + "9;A;9"]
+
+
 def test_empty_tables(spark):
     docs, work = documents(spark, ["x"]).limit(0), Workspace.fresh(spark, "empty-test")
     assert near_duplicates.near_duplicates(docs, work).count() == 0
