@@ -47,54 +47,29 @@ def detail_box_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 class GameTable:
     """A stored table with one row per game id, updated by merging batches.
 
-    Rows are spread over ``buckets`` folders by a hash of the game id.  A merge
-    rewrites only the buckets its batch touches, in a folder of its own, and then
-    writes a new list of each bucket's current folder.  The newest complete list
-    counts, so a merge that stops at any point changes nothing and can be
-    repeated.  One writer at a time is assumed.
+    A merge writes the whole table anew, in a folder of its own.  The newest
+    complete one counts, so a merge that stops at any point changes nothing and
+    can be repeated.  One writer at a time is assumed.
     """
 
-    def __init__(self, workspace: Workspace, name: str = "latest_games", buckets: int = 16):
+    def __init__(self, workspace: Workspace, name: str = "latest_games"):
         self.ws = workspace
         self.name = name
-        self.buckets = buckets
 
-    def _bucket(self, key: str = "GAME_ID"):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def _lists(self) -> list[str]:
-        return complete_tables(self.ws.spark, self.ws.path(f"{self.name}/lists"))
-
-    def _current(self) -> dict[int, str]:
-        lists = self._lists()
-        rows = self.ws.read(f"{self.name}/lists/{lists[-1]}").collect() if lists else []  # at most `buckets` rows
-        return {r["bucket"]: r["folder"] for r in rows}
-
-    def _paths(self, current: dict[int, str], buckets) -> list[str]:
-        return [self.ws.path(f"{self.name}/{current[b]}/_bucket={b}") for b in sorted(buckets) if b in current]
+    def _versions(self) -> list[str]:
+        return complete_tables(self.ws.spark, self.ws.path(self.name))
 
     def read(self, schema: StructType) -> DataFrame:
-        current = self._current()
-        if not current:
+        versions = self._versions()
+        if not versions:
             return self.ws.spark.createDataFrame([], schema)
-        return self.ws.spark.read.schema(schema).parquet(*self._paths(current, current))
+        return self.ws.spark.read.schema(schema).parquet(self.ws.path(f"{self.name}/{versions[-1]}"))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        current = self._current()
-        touched = [r[0] for r in batch.select(self._bucket()).distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return self.read(batch.schema)
-        rows, old = batch, self._paths(current, touched)
-        if old:
-            rows = self.ws.spark.read.schema(batch.schema).parquet(*old).select(*batch.columns).unionByName(batch)
-        attempt = uuid.uuid4().hex[:12]
-        merged = latest_report(rows).withColumn("_bucket", self._bucket())
-        merged.write.partitionBy("_bucket").parquet(self.ws.path(f"{self.name}/rows-{attempt}"))
-        current.update({b: f"rows-{attempt}" for b in touched})
-        lists = self._lists()
-        turn = int(lists[-1].split("-")[0]) + 1 if lists else 1
-        self.ws.write(self.ws.spark.createDataFrame(sorted(current.items()), "bucket int, folder string"),
-                      f"{self.name}/lists/{turn:08d}-{attempt}")
+        versions = self._versions()
+        turn = int(versions[-1].split("-")[0]) + 1 if versions else 1
+        self.ws.write(latest_report(self.read(batch.schema).unionByName(batch)),
+                      f"{self.name}/{turn:08d}-{uuid.uuid4().hex[:12]}")
         return self.read(batch.schema)
 
 

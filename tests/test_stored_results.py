@@ -10,7 +10,7 @@ from effectlab.operators.quality import box_score_mismatches, latest_report
 from effectlab.operators.regression import glm_gaussian, least_squares
 from effectlab.plans.effects_report import tune_and_validate
 from effectlab.plans.quality import GameTable
-from effectlab.session import Workspace, file_signature
+from effectlab.session import Workspace, complete_tables, file_signature
 
 
 def test_signature_changes_with_a_file_below_a_subfolder(spark, tmp_path):
@@ -33,8 +33,8 @@ def _reports(spark, rows):
         "GAME_ID", "GAME_STATUS_TEXT", "cast(day as date) as GAME_DATE_EST")
 
 
-def test_a_merge_that_stops_before_its_list_is_written_can_be_repeated(spark, monkeypatch):
-    table = GameTable(Workspace.fresh(spark, "merge-test"), buckets=2)
+def test_a_merge_that_stops_before_its_table_is_written_can_be_repeated(spark, monkeypatch):
+    table = GameTable(Workspace.fresh(spark, "merge-test"))
     old = _reports(spark, [(1, "PPD", "2020-01-01"), (2, "Final", "2020-01-02")])
     new = _reports(spark, [(1, "Final", "2020-01-03")])
     assert table.merge(old.limit(0)).count() == 0
@@ -50,6 +50,14 @@ def test_a_merge_that_stops_before_its_list_is_written_can_be_repeated(spark, mo
     assert {r.GAME_ID: r.GAME_STATUS_TEXT for r in table.merge(new).collect()} == {1: "Final", 2: "Final"}
 
 
+def test_every_merge_leaves_one_plain_table(spark):
+    table = GameTable(Workspace.fresh(spark, "plain-test"))
+    for day in ("2020-01-01", "2020-01-02"):
+        table.merge(_reports(spark, [(1, "PPD", day), (2, "Final", day)]))
+    versions = complete_tables(spark, table.ws.path(table.name))
+    assert [table.ws.read(f"{table.name}/{v}").count() for v in versions] == [2, 2]
+
+
 def test_status_is_compared_without_white_space_around_it(spark):
     rows = _reports(spark, [(1, "Final\t", "2020-01-01"), (1, "PPD", "2020-01-05")])
     assert latest_report(rows).first().GAME_STATUS_TEXT == "Final\t"
