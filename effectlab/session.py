@@ -55,8 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; effectlab writes its intermediate "
                 "tables below that shared folder")
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # The setting itself cannot change in a running session; the context remembers the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
