@@ -97,14 +97,11 @@ def _steps(spark: SparkSession, data_dir: str, full: bool):
             t = boot["table"].where((F.col("model") == model) & F.col("selected"))
             return t.select("rmse", F.col("replicates").alias("n"))
 
-        def forest_test():
-            return lm._score(lm.random_forest(spark, data_dir, ws), F.col("prediction"))
-
         steps += [
             (12, "Linear SVR (out of bag)", "out_of_bag", lambda: bootstrap("svmLinear")),
             (13, "kNN (out of bag)", "out_of_bag", lambda: bootstrap("knn")),
             (14, "Loess GAM (out of bag)", "out_of_bag", lambda: bootstrap("gamLoess")),
-            (15, "Random forest", "test", forest_test),
+            (15, "Random forest (out of bag)", "out_of_bag", lambda: bootstrap("rf")),
         ]
     else:
         steps.append((13, "kNN, best k", "test", knn_best))

@@ -4,8 +4,8 @@ All models train on every complete game (repeats counting each time) and
 are scored on the working set's test rows, or on out-of-bag rows of
 bootstrap replicates.  Linear models come from one aggregated Gram matrix,
 the GLM from MLlib, kNN from a grid neighbour join, the support-vector
-model from Newton steps over aggregates, the loess GAM from binned sums and
-the random forest from MLlib.
+model from Newton steps over aggregates, the loess GAM from sums per value
+and the random forest from trees on counted rows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from effectlab.functions.columns import full_row_hash, rmse
+from effectlab.operators.forest import TREES, forest_predictions
 from effectlab.operators.neighbors import collapse_points, knn_predictions
 from effectlab.operators.prepare import prepare_games
 from effectlab.operators.regression import (coefficient_rows, glm_gaussian, gram_aggregates, least_squares,
@@ -155,26 +154,20 @@ def gam_loess_test_rmse(spark: SparkSession, data_dir: str, working=None) -> Dat
 # ---------------------------------------------------------- random forest
 
 
-def forest_model(games: DataFrame, trees: int = 500, min_node: int = 5, seed: int = 1, max_depth: int = 30,
-                 max_bins: int = 2048):
-    """An MLlib forest at its largest depth, with a bin for every spread of rates of three decimals."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-    cols = [F.col(f).cast("double").alias(f) for f in FEATURES] + [F.col(TARGET).cast("double").alias("_label")]
-    data = assembler.transform(games.select(*cols))
-    forest = RandomForestRegressor(featuresCol="_features", labelCol="_label", numTrees=trees,
-                                   featureSubsetStrategy="all", minInstancesPerNode=min_node,
-                                   maxDepth=max_depth, maxBins=max_bins, subsamplingRate=1.0,
-                                   bootstrap=True, seed=seed, cacheNodeIds=True)
-    return assembler, forest.fit(data)
+def _forest_rows(rows: DataFrame, *columns) -> DataFrame:
+    """Model features with spreads of rates cut to their decimals; ``columns`` come along."""
+    return rows.select(F.col("HOME_TEAM_WINS").cast("double").alias("HOME_TEAM_WINS"),
+                       F.round(F.col("FG_PCT_spread").cast("double"), DECIMALS).alias("FG_PCT_spread"), *columns)
 
 
 def random_forest(spark: SparkSession, data_dir: str, working=None) -> DataFrame:
     """Random forest (500 trees, node size 5, both features at each split) scored on test rows."""
-    games = training_games(spark, data_dir)
-    assembler, model = forest_model(games)
-    test = _test_rows(spark, data_dir, working)
-    scored = model.transform(assembler.transform(test))
-    return scored.select("row_key", TARGET, F.col("prediction").cast("double").alias("prediction"))
+    target = F.col(TARGET).cast("double").alias("y")
+    games = _forest_rows(training_games(spark, data_dir), target, F.lit(1).cast("long").alias("n"))
+    test = _forest_rows(_test_rows(spark, data_dir, working), "row_key", TARGET)
+    asked = test.select(*FEATURES, F.lit(None).cast("double").alias("y"), F.lit(0).cast("long").alias("n"))
+    predicted = forest_predictions(games.union(asked), FEATURES)
+    return test.join(predicted, list(FEATURES), "left").select("row_key", TARGET, "prediction")
 
 
 # -------------------------------------------------------------- bootstrap
@@ -248,17 +241,6 @@ def bootstrap_knn(bw: DataFrame, ws: Workspace, ks=KNN_KS) -> DataFrame:
     return per_rep.select("replicate", F.expr(f"stack({len(ks)}, {pairs}) as (candidate, rmse)"))
 
 
-def bootstrap_glm(bw: DataFrame) -> DataFrame:
-    """A Gaussian GLM per replicate, fitted on its drawn rows and scored out of bag."""
-    drawn, preds = bw.where("weight > 0"), {}
-    for r in range(1, REPLICATES + 1):
-        beta = glm_gaussian(drawn.where(F.col("replicate") == r), FEATURES, TARGET, "weight")
-        if beta is not None:
-            preds[r] = linear_prediction(beta, FEATURES)
-    prediction = _case_by_replicate(preds) if preds else F.lit(None).cast("double")
-    return bw.where("weight = 0").groupBy("replicate").agg(rmse(TARGET, prediction).alias("rmse"))
-
-
 def _score_gam(rows: pd.DataFrame) -> pd.DataFrame:
     """Fit one replicate's additive model on its drawn sums and score it on the sums of the rest."""
     drawn = rows[rows["n"] > 0].sort_values(["x", "z"])
@@ -296,20 +278,28 @@ def bootstrap_svr(bw: DataFrame) -> DataFrame:
     return oob.groupBy("replicate").agg(rmse(TARGET, _case_by_replicate(preds)).alias("rmse"))
 
 
+def bootstrap_forest(bw: DataFrame, ws: Workspace, trees: int = TREES) -> DataFrame:
+    """A forest per replicate, grown on its drawn rows and scored on those it did not draw."""
+    w, y = F.col("weight"), F.col(TARGET).cast("double").alias("y")
+    sums = ws.write(_forest_rows(bw, "replicate", y, w).groupBy("replicate", *FEATURES, "y").agg(
+        F.sum("weight").alias("n"), F.count_if(F.col("weight") == 0).alias("out")), "forest_rows")
+    predicted = forest_predictions(sums, FEATURES, group="replicate", trees=trees)
+    error = F.sum(F.col("out") * F.pow(F.col("y") - F.col("prediction"), 2)) / F.sum("out")
+    return (sums.where("out > 0").join(predicted, ["replicate", *FEATURES]).groupBy("replicate")
+            .agg(F.sqrt(error).alias("rmse")))
+
+
 def bootstrap_rmse_of(games: DataFrame, ws: Workspace) -> DataFrame:
     bw = ws.write(bootstrap_weights_of(games), "bootstrap")
-    lm = _mean_over_replicates(bootstrap_linear(bw).withColumn("model", F.lit("lm"))
-                               .withColumn("candidate", F.lit("none")), ["model", "candidate"])
-    glm = _mean_over_replicates(bootstrap_glm(bw).withColumn("model", F.lit("glm"))
-                                .withColumn("candidate", F.lit("none")), ["model", "candidate"])
-    knn = _mean_over_replicates(bootstrap_knn(bw, ws).withColumn("model", F.lit("knn")), ["model", "candidate"])
-    gam = _mean_over_replicates(bootstrap_gam(bw).withColumn("model", F.lit("gamLoess"))
-                                .withColumn("candidate", F.lit("span=0.5,degree=1")), ["model", "candidate"])
-    svr = _mean_over_replicates(bootstrap_svr(bw).withColumn("model", F.lit("svmLinear"))
-                                .withColumn("candidate", F.lit("C=1")), ["model", "candidate"])
-    out = lm.unionByName(glm).unionByName(knn).unionByName(gam).unionByName(svr)
+    # With an identity link and normal errors, the generalised model's equations are those of least squares.
+    linear = ws.write(bootstrap_linear(bw), "linear")
+    errors = [("lm", "none", linear), ("glm", "none", linear), ("gamLoess", "span=0.5,degree=1", bootstrap_gam(bw)),
+              ("svmLinear", "C=1", bootstrap_svr(bw)), ("rf", "mtry=2", bootstrap_forest(bw, ws))]
+    out = bootstrap_knn(bw, ws).select(F.lit("knn").alias("model"), "candidate", "rmse")
+    for model, candidate, found in errors:
+        out = out.union(found.select(F.lit(model), F.lit(candidate), "rmse"))
     best = Window.partitionBy("model").orderBy(F.asc_nulls_last("rmse"), "candidate")
-    return (out.withColumn("selected", F.row_number().over(best) == 1)
+    return (_mean_over_replicates(out, ["model", "candidate"]).withColumn("selected", F.row_number().over(best) == 1)
             .select("model", "candidate", "rmse", F.col("replicates").cast("long"), "selected"))
 
 

@@ -6,10 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from effectlab.functions.columns import rmse
+from effectlab.operators.forest import tree_predictions
 from effectlab.operators.neighbors import collapse_points, knn_predictions
 from effectlab.operators.regression import glm_gaussian, least_squares
 from effectlab.operators.svr import fit_linear_svr
-from effectlab.plans.library_models import forest_model, svr_linear, training_games
+from effectlab.plans.effects_report import mean_baseline
+from effectlab.plans.library_models import (bootstrap_forest, bootstrap_rmse, bootstrap_weights_of, random_forest, svr_linear,
+                                            training_games)
 from effectlab.session import Workspace
 
 
@@ -146,8 +150,58 @@ def test_knn_random_points(spark, planted):
             assert got.loc[(int(a), float(b)), f"pred_{k}"] == pytest.approx(w)
 
 
-def test_forest_beats_the_mean(planted):
-    _, _, y, df = planted
-    assembler, model = forest_model(df, trees=10)
-    fitted = model.transform(assembler.transform(df)).select("PTS_spread", "prediction").toPandas()
-    assert ((fitted["PTS_spread"] - fitted["prediction"]) ** 2).mean() < 0.5 * y.var()
+def _plain_tree(x, y, asked, node_size):
+    """Predictions of a regression tree for ``asked`` by trying every cut of every feature."""
+    def squares(v):
+        return ((v - v.mean()) ** 2).sum()
+
+    cuts = []
+    for j in range(x.shape[1]):
+        values = np.unique(x[:, j])
+        for cut in (values[1:] + values[:-1]) / 2:
+            left = x[:, j] <= cut
+            cuts.append((squares(y[left]) + squares(y[~left]), j, cut))
+    if len(y) <= node_size or not cuts or squares(y) - min(cuts)[0] < 1e-9:
+        return np.full(len(asked), y.mean())
+    _, j, cut = min(cuts)
+    left, goes_left = x[:, j] <= cut, asked[:, j] <= cut
+    out = np.empty(len(asked))
+    for rows, part in ((left, goes_left), (~left, ~goes_left)):
+        out[part] = _plain_tree(x[rows], y[rows], asked[part], node_size)
+    return out
+
+
+def test_a_tree_equals_a_plain_one():
+    rng = np.random.default_rng(3)
+    for _ in range(5):
+        values = np.unique(np.column_stack([rng.integers(0, 2, 80), rng.integers(-40, 40, 80)]), axis=0).astype(float)
+        draws = rng.poisson(1, len(values))
+        target = rng.normal(size=len(values)) + values[:, 0]
+        x, y = np.repeat(values, draws, axis=0), np.repeat(target, draws)
+        got = tree_predictions(values, draws.astype(float), draws * target, 5)
+        assert np.allclose(got, _plain_tree(x, y, values, 5))
+
+
+def test_forests_are_scored_on_rows_they_did_not_draw(spark, planted):
+    # A target that is pure chance: trees that had seen the scored rows would seem to predict it.
+    x1, x2, y, _ = planted
+    noise = np.random.default_rng(5).permutation(y)
+    games = _frame(spark, x1, x2, noise).withColumn("GAME_ID", F.monotonically_increasing_id())
+    weights = bootstrap_weights_of(games, replicates=3)
+    errors = [r["rmse"] for r in bootstrap_forest(weights, Workspace.fresh(spark, "test-forest"), trees=40).collect()]
+    assert len(errors) == 3 and min(errors) > noise.std()
+
+
+@pytest.mark.parametrize("size", ["sf001", "odd"])
+def test_forest_predicts_every_test_row_better_than_the_mean(spark, size, request):
+    folder = request.getfixturevalue(size)
+    found = random_forest(spark, folder)
+    baseline = mean_baseline(spark, folder).first()
+    assert found.count() == baseline["n"]
+    assert found.agg(rmse("PTS_spread", "prediction")).first()[0] <= baseline["rmse"]
+
+
+def test_resampled_errors_cover_every_model(spark, sf001):
+    found = {r["model"]: r for r in bootstrap_rmse(spark, sf001).where("selected").collect()}
+    assert sorted(found) == ["gamLoess", "glm", "knn", "lm", "rf", "svmLinear"]
+    assert all(r["replicates"] == 25 and r["rmse"] > 0 for r in found.values())
