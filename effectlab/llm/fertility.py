@@ -150,14 +150,15 @@ def script_of(text: str) -> Column:
     return F.when(most["n"] > 0, most["name"]).otherwise("none")
 
 
-def usual_bands(measured: DataFrame) -> DataFrame:
+def usual_bands(measured: DataFrame, work: Workspace) -> DataFrame:
     """Per band its number of texts and, for each measure, the median and the usual deviation times the root of a token.
 
     Values are rounded, so the exact medians gather a bounded number of distinct values.
     """
     worded = measured.where("n_tokens > 0")
-    middle = worded.groupBy("band").agg(F.count("*").alias("texts"), *(
-        F.percentile(F.round(name, 4), 0.5).alias(f"{name}_middle") for name in MEASURES))
+    # Stored, the medians have a known size, so a language with most of the texts need not meet them in one task.
+    middle = work.write(worded.groupBy("band").agg(F.count("*").alias("texts"), *(
+        F.percentile(F.round(name, 4), 0.5).alias(f"{name}_middle") for name in MEASURES)), "medians")
     scales = (F.percentile(F.round(F.abs(deviation(name)), 2), 0.5) for name in MEASURES)
     return middle.join(worded.join(middle, "band").groupBy("band").agg(*(
         F.greatest(1.4826 * scale, F.lit(LEAST)).alias(f"{name}_scale") for name, scale in zip(MEASURES, scales))), "band")
@@ -187,4 +188,4 @@ def document_fertility(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     work = Workspace.fresh(spark, "fertility")
     measured = work.write(measure_texts(spark.read.parquet(f"{data_dir}/documents.parquet"),
                                         tokenizer_dir or os.environ["TOKENIZER_DIR"]), "measured")
-    return judge(measured, work.write(usual_bands(measured), "bands"))
+    return judge(measured, work.write(usual_bands(measured, work), "bands"))

@@ -99,9 +99,11 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """The pairs ``(a, b)`` that are links by their full sets."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    pairs = work.write(pairs, "pairs")
+    # Stored ids have a known size: while they are few, they filter the texts before any text is shuffled.
+    needed = work.write(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
     texts = texts.join(needed, "doc_id", "left_semi")
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
@@ -145,7 +147,7 @@ def near_duplicates(docs: DataFrame, work: Workspace) -> DataFrame:
     partners = (shared.where("doc_id <> first").groupBy("doc_id", "first").count()
                 .groupBy("doc_id").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
                 .select(F.col("doc_id").alias("a"), "b"))
-    links = work.write(_confirm(_estimated(partners, classes), docs), "links")
+    links = work.write(_confirm(_estimated(partners, classes), docs, work), "links")
     members = connected_components(links, work, "near")
 
     rest = _unsettled(shared, members, classes)

@@ -51,7 +51,7 @@ def test_unusual_texts_fall_outside_their_band(spark):
     texts += [" ".join(w + "%%%" for w in source.choices(prose, k=200)), " ".join(words_of(300, "qxzjkvw"))]
     docs = documents(spark, texts)
     measured = fertility.measure_texts(docs, vocabulary(""))
-    judged = {r.doc_id: r for r in fertility.judge(measured, fertility.usual_bands(measured)).collect()}
+    judged = {r.doc_id: r for r in fertility.judge(measured, fertility.usual_bands(measured, Workspace.fresh(spark, "bands-test"))).collect()}
     assert [i for i in judged if not judged[i].kept] == [60, 61]
     # Without a language, the script decides.
     scripts = fertility.measure_texts(docs.drop("lang"), vocabulary("")).select("band").distinct().collect()
@@ -127,7 +127,7 @@ def test_bounds_are_never_below_a_score():
 def test_empty_tables(spark):
     docs, work = documents(spark, ["x"]).limit(0), Workspace.fresh(spark, "empty-words-test")
     measured = fertility.measure_texts(docs, vocabulary(""))
-    assert fertility.judge(measured, fertility.usual_bands(measured)).count() == 0
+    assert fertility.judge(measured, fertility.usual_bands(measured, Workspace.fresh(spark, "bands-test"))).count() == 0
     assert spelling.spelling_variants(docs, work).count() == 0
     items = spark.createDataFrame([(1, "x")], "item_id long, text string")
     assert lexical_search.search(docs, items, work).count() == 0
