@@ -1,18 +1,16 @@
 """Linear epsilon-insensitive support-vector regression in the primal.
 
 Minimises ``0.5*|w|^2 + C * sum(max(0, |y - w.x - b| - eps))`` on
-standardised features and target.  The hinge is replaced by a Huber-like
-smooth version of width ``delta`` (quadratic for the first ``delta`` past
-the tube, linear after), which has a gradient and Hessian; damped Newton
-steps find its minimum for each of a falling row of ``delta``, each fit
-starting from the one before (Chapelle, 2007).  The smoothed loss lies below
-the exact one by at most ``delta / 2`` a row, which bounds the final gap.  Each step is one
-Spark aggregate of the gradient and Hessian sums over the training rows,
-so only ``(p + 1)^2`` numbers per fit reach the driver.
-
-Several independent fits (for example the replicates of a bootstrap) run
-together: the aggregate is grouped by the ``group`` column and each group
-carries its own parameters, so 25 fits cost the passes of one.
+standardised features and target.  Rows that agree in features (rates cut to
+their decimals) and target are one weighted point, so a fit needs memory for the
+distinct values only, however many rows there are.  Spark collapses the rows and
+runs one fit per group side by side, for example the replicates of a bootstrap.
+
+The hinge is replaced by a Huber-like smooth version of width ``delta`` (quadratic
+for the first ``delta`` past the tube, linear after), which has a gradient and
+Hessian; damped Newton steps find its minimum for each of a falling row of
+``delta``, each fit starting from the one before (Chapelle, 2007).  The smoothed
+loss lies below the exact one by at most ``delta / 2`` a row, which bounds the gap.
 """
 
 from __future__ import annotations
@@ -21,204 +19,87 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effectlab.session import Workspace
+#: Widths of the smoothed part of the loss.  Small ratios keep each start close to its minimum.
+WIDTHS = tuple(0.1 / 4 ** i for i in range(11))
+#: Decimals that features are cut to before equal rows are collapsed; the sources store rates of three.
+DECIMALS = 3
 
 
 @dataclass
 class SvrFit:
     coefficients: np.ndarray      # intercept first, in original units
     standardised: np.ndarray      # (w..., b) on standardised data
-    objective: float              # exact objective on standardised data
-    iterations: int
-
-
-def _per_group(values: dict, group: str | None) -> Column:
-    """One literal per group value, looked up in a map keyed by the (bounded) groups."""
-    if group is None:
-        return F.lit(float(values[None]))
-    pairs = []
-    for g, v in values.items():
-        pairs += [F.lit(g), F.lit(float(v))]
-    return F.element_at(F.create_map(*pairs), F.col(group))
-
-
-def _collect(df: DataFrame, group: str | None, aggs: list[Column]) -> dict:
-    rows = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()  # one row per group
-    return {(r[group] if group else None): r for r in rows}
-
-
-def standardise_stats(df: DataFrame, columns: Sequence[str], weight: Column, group: str | None = None) -> dict:
-    """Per group: weighted mean and sample standard deviation of each column."""
-    aggs = [F.sum(weight).alias("_n")]
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.sum(weight * x).alias(f"_s_{c}"), F.sum(weight * x * x).alias(f"_q_{c}")]
-    out = {}
-    for g, row in _collect(df, group, aggs).items():
-        n = row["_n"]
-        stats = {}
-        for c in columns:
-            mean = row[f"_s_{c}"] / n
-            var = (row[f"_q_{c}"] - n * mean * mean) / (n - 1) if n > 1 else 0.0
-            stats[c] = (mean, float(np.sqrt(max(var, 0.0))) or 1.0)
-        out[g] = stats
-    return out
-
-
-#: Step lengths scored by one aggregate; a search without success goes on with the next shorter ones.
-TRIALS = 12
-#: Widths of the smoothed part of the loss.  Small ratios keep each start close to its minimum.
-WIDTHS = tuple(0.1 / 4 ** i for i in range(11))
 
 
-def _standardised(df, features, target, stats, group, weight):
-    """Weight, standardised features and target, one projection over the rows."""
-    groups = list(stats)
-    keep = [group] if group else []
-    z = []
-    for f in features:
-        mean = _per_group({g: stats[g][f][0] for g in groups}, group)
-        sd = _per_group({g: stats[g][f][1] for g in groups}, group)
-        z.append(((F.col(f).cast("double") - mean) / sd).alias(f"_z{len(z)}"))
-    ym = _per_group({g: stats[g][target][0] for g in groups}, group)
-    ys = _per_group({g: stats[g][target][1] for g in groups}, group)
-    return df.select(*keep, weight.alias("_w"), *z, ((F.col(target).cast("double") - ym) / ys).alias("_y"))
-
-
-def _candidate_column(candidates, group, n_features):
-    """Per row, the array of candidate parameter vectors of the row's group."""
-    def arr(values):
-        return F.array(*[F.struct(F.lit(c).alias("c"), *[F.lit(float(v)).alias(f"t{i}") for i, v in enumerate(t)])
-                         for c, t in enumerate(values)])
-
-    groups = list(candidates[0])
-    if group is None:
-        return arr([cand[None] for cand in candidates])
-    pairs = []
-    for g in groups:
-        pairs += [F.lit(g), arr([cand[g] for cand in candidates])]
-    return F.element_at(F.create_map(*pairs), F.col(group))
-
-
-def _sums(staged, n_features, candidates, eps, delta, group):
-    """Smoothed loss, exact loss, gradient and Hessian sums at every candidate, in one aggregate.
-
-    ``candidates`` is a list of ``{group: theta}``.  Each row is paired with
-    the (few) candidates of its group by exploding a literal array, and one
-    aggregate grouped by candidate computes all sums.  Returns, per group,
-    one ``(loss, exact, grad, hess)`` tuple per candidate.
-    """
-    k = n_features + 1
-    keys = [group] if group else []
-    xs = [F.col(f"_z{i}") for i in range(n_features)] + [F.lit(1.0)]
-    rows = staged.withColumn("_t", F.explode(_candidate_column(candidates, group, n_features)))
-    fit = F.col(f"_t.t{n_features}")
-    for i in range(n_features):
-        fit = fit + F.col(f"_t.t{i}") * xs[i]
-    rows = rows.select(*keys, "_w", *[f"_z{i}" for i in range(n_features)], F.col("_t.c").alias("_c"),
-                       (F.col("_y") - fit).alias("_r"))
-    rows = rows.withColumns({"_u": F.abs(F.col("_r")) - F.lit(eps), "_sg": F.signum(F.col("_r"))})
-    u = F.col("_u")
-    quad = (u > 0) & (u <= F.lit(delta))
-    lin = u > F.lit(delta)
-    rows = rows.withColumns({
-        "_l": F.when(quad, u * u / F.lit(2 * delta)).when(lin, u - F.lit(delta / 2)).otherwise(F.lit(0.0)),
-        "_g": F.when(quad, u / F.lit(delta)).when(lin, F.lit(1.0)).otherwise(F.lit(0.0)) * F.col("_sg"),
-        "_h": F.when(quad, F.lit(1.0 / delta)).otherwise(F.lit(0.0)),
-        "_e": F.greatest(u, F.lit(0.0)),
-    })
-    w = F.col("_w")
-    aggs = [F.sum(w * F.col("_l")).alias("loss"), F.sum(w * F.col("_e")).alias("exact")]
-    aggs += [F.sum(w * F.col("_g") * xs[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(w * F.col("_h") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-    collected = rows.groupBy(*keys, "_c").agg(*aggs).collect()  # groups x candidates rows
-    out = {g: [None] * len(candidates) for g in candidates[0]}
-    for row in collected:
-        grad = np.array([row[f"g{i}"] or 0.0 for i in range(k)])
-        hess = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
-        g = row[group] if group else None
-        out[g][row["_c"]] = (float(row["loss"] or 0.0), float(row["exact"] or 0.0), grad, hess)
-    return out
-
-
-def fit_linear_svr_groups(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
-                          epsilon: float = 0.1, weight: str | None = None, group: str | None = None,
-                          deltas: Sequence[float] = WIDTHS, tol: float = 1e-12) -> dict:
-    """One :class:`SvrFit` per group value (key ``None`` without a group).
-
-    Each Newton iteration is one Spark aggregate: it evaluates the smoothed
-    objective, gradient and Hessian at several halved step lengths at once,
-    and the best of them is taken.  A width is finished when even steps below
-    ``tol`` no longer lower the objective.
-    """
-    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
-    keys = ([group] if group else []) + list(features) + [target]
-    # Equal rows are collapsed into one weighted row and the result is written
-    # once: every Newton step then scans a table bounded by the number of
-    # distinct (features, target) values instead of all training rows.
-    collapsed = (df.select(*keys, w.alias("_w")).where(F.col("_w") > 0)
-                 .groupBy(*keys).agg(F.sum("_w").alias("_w")))
-    data = Workspace.fresh(df.sparkSession, "svr").write(collapsed, "points")
-    wcol = F.col("_w")
-    stats = standardise_stats(data, list(features) + [target], wcol, group)
-    staged = _standardised(data, features, target, stats, group, wcol)
-    k = len(features) + 1
-    reg = np.eye(k)
-    reg[-1, -1] = 0.0
-
-    def objective(t, loss):
-        return 0.5 * float(t[:-1] @ t[:-1]) + cost * loss
-
-    def newton(t, grad, hess):
-        return np.linalg.solve(reg + cost * hess + 1e-12 * np.eye(k), reg @ t - cost * grad)
-
-    theta = {g: np.zeros(k) for g in stats}
-    state: dict = {}
-    steps = 0
-    for delta in deltas:
-        current = _sums(staged, len(features), [theta], epsilon, delta, group)
-        steps += 1
-        state = {g: (objective(theta[g], v[0][0]),) + v[0] for g, v in current.items()}
-        active = set(theta)
-        halved = dict.fromkeys(theta, 0)
-        while active:
-            direction = {g: newton(theta[g], state[g][3], state[g][4]) for g in active}
-            active = {g for g in active if np.max(np.abs(direction[g])) * 0.5 ** halved[g] > tol}
-            if not active:
+def smoothed(theta: np.ndarray, z: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float, epsilon: float,
+             delta: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """Smoothed objective, gradient and Hessian; the last column of ``z`` is 1 and its parameter is not penalised."""
+    left = y - z @ theta
+    past = np.abs(left) - epsilon
+    near, far = (past > 0) & (past <= delta), past > delta
+    loss = np.where(near, past ** 2 / (2 * delta), 0) + np.where(far, past - delta / 2, 0)
+    slope = (np.where(near, past / delta, 0) + far) * np.sign(left)
+    free = np.append(np.ones(len(theta) - 1), 0)
+    bend = z[near]
+    return (0.5 * free @ theta ** 2 + cost * weight @ loss, free * theta - cost * z.T @ (weight * slope),
+            np.diag(free) + cost / delta * bend.T @ (weight[near, None] * bend))
+
+
+def minimise(z: np.ndarray, y: np.ndarray, weight: np.ndarray, cost: float = 1.0, epsilon: float = 0.1,
+             widths: Sequence[float] = WIDTHS) -> np.ndarray:
+    """Newton steps, each as long as the objective falls along it; a width is done when nothing is gained any more."""
+    theta = np.zeros(z.shape[1])
+    for delta in widths:
+        at = lambda length: smoothed(theta - length * step, z, y, weight, cost, epsilon, delta)
+        step = np.zeros_like(theta)
+        value, gradient, hessian = at(0)
+        while True:
+            step = np.linalg.solve(hessian + 1e-9 * weight.sum() * np.eye(len(theta)), gradient)
+            low, high = 0.0, 1.0
+            while at(high)[1] @ step > 0 and high < 1e12:
+                low, high = high, 2 * high
+            while high - low > 1e-3 * high and high > 1e-15:
+                middle = (low + high) / 2
+                low, high = (middle, high) if at(middle)[1] @ step > 0 else (low, middle)
+            length = low or high
+            reached = at(length)
+            if not reached[0] < value - 1e-13 * abs(value):
                 break
-            candidates = [{g: (theta[g] - 0.5 ** (halved[g] + i) * direction[g] if g in active else theta[g])
-                           for g in theta} for i in range(TRIALS)]
-            results = _sums(staged, len(features), candidates, epsilon, delta, group)
-            steps += 1
-            for g in active:
-                reached = [objective(candidates[i][g], results[g][i][0]) for i in range(TRIALS)]
-                best = int(np.argmin(reached))
-                if reached[best] < state[g][0] - 1e-14 * abs(state[g][0]):
-                    theta[g], state[g], halved[g] = candidates[best][g], (reached[best],) + results[g][best], 0
-                else:
-                    halved[g] += TRIALS
-    fits = {}
-    for g, t in theta.items():
-        my, sy = stats[g][target]
-        coef = np.zeros(k)
-        intercept = my + sy * t[-1]
-        for i, f in enumerate(features):
-            mf, sf = stats[g][f]
-            coef[i + 1] = sy * t[i] / sf
-            intercept -= coef[i + 1] * mf
-        coef[0] = intercept
-        exact = state[g][2] if g in state else 0.0
-        fits[g] = SvrFit(coefficients=coef, standardised=t, objective=objective(t, exact), iterations=steps)
-    return fits
-
-
-def fit_linear_svr(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0,
-                   epsilon: float = 0.1, weight: str | None = None, **options) -> SvrFit:
+            theta, (value, gradient, hessian) = theta - length * step, reached
+    return theta
+
+
+def fit_linear_svr_groups(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0, epsilon: float = 0.1,
+                          weight: str | None = None, group: str | None = None, decimals: int = DECIMALS) -> dict:
+    """One :class:`SvrFit` per value of ``group`` (an integer column; key ``None`` without one)."""
+    features, k = list(features), len(features)
+
+    def fit(points: pd.DataFrame) -> pd.DataFrame:
+        w = points["w"].to_numpy(float)
+        x = points[[*features, target]].to_numpy(float)
+        mean = w @ x / w.sum()
+        sd = np.sqrt(w @ (x - mean) ** 2 / max(w.sum() - 1, 1))
+        sd[sd == 0] = 1
+        z = (x - mean) / sd
+        theta = minimise(np.column_stack([z[:, :k], np.ones(len(z))]), z[:, k], w, cost, epsilon)
+        slopes = sd[k] * theta[:k] / sd[:k]
+        intercept = mean[k] + sd[k] * theta[k] - slopes @ mean[:k]
+        return pd.DataFrame({"own": [points["own"].iloc[0]], "coefficients": [[intercept, *slopes]], "standardised": [theta.tolist()]})
+
+    own = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    rows = df.select(own.alias("own"), *(F.round(F.col(f).cast("double"), decimals).alias(f) for f in features),
+                     F.col(target).cast("double").alias(target), (F.col(weight) if weight else F.lit(1)).cast("double").alias("w"))
+    points = rows.where("w > 0").groupBy("own", *features, target).agg(F.sum("w").alias("w"))
+    # One row per group comes back.
+    found = points.groupBy("own").applyInPandas(fit, "own long, coefficients array<double>, standardised array<double>").collect()
+    return {r["own"] if group else None: SvrFit(np.array(r["coefficients"]), np.array(r["standardised"])) for r in found}
+
+
+def fit_linear_svr(df: DataFrame, features: Sequence[str], target: str, cost: float = 1.0, epsilon: float = 0.1,
+                   weight: str | None = None) -> SvrFit:
     """A single fit over all rows of ``df``."""
-    return fit_linear_svr_groups(df, features, target, cost, epsilon, weight, None, **options)[None]
+    return fit_linear_svr_groups(df, features, target, cost, epsilon, weight)[None]

@@ -4,7 +4,7 @@ All models train on every complete game (repeats counting each time) and
 are scored on the working set's test rows, or on out-of-bag rows of
 bootstrap replicates.  Linear models come from one aggregated Gram matrix,
 the GLM from MLlib, kNN from a grid neighbour join, the support-vector
-model from Newton steps over aggregates, the loess GAM from sums per value
+model from Newton steps over weighted points, the loess GAM from sums per value
 and the random forest from trees on counted rows.
 """
 
@@ -24,7 +24,7 @@ from effectlab.operators.prepare import prepare_games
 from effectlab.operators.regression import (coefficient_rows, glm_gaussian, gram_aggregates, least_squares,
                                             linear_prediction, solve_gram)
 from effectlab.operators.smooth import DECIMALS, additive_prediction, backfit, fit_additive_loess
-from effectlab.operators.svr import WIDTHS, fit_linear_svr, fit_linear_svr_groups
+from effectlab.operators.svr import fit_linear_svr, fit_linear_svr_groups
 from effectlab.plans.working_set import TARGET, build_working_set
 from effectlab.session import Workspace, literal_rows
 from effectlab.sources.readers import read_source
@@ -268,11 +268,8 @@ def bootstrap_gam(bw: DataFrame) -> DataFrame:
 
 
 def bootstrap_svr(bw: DataFrame) -> DataFrame:
-    """Linear SVR of every replicate fitted together (one grouped aggregate per step), out of bag.
-
-    The last width, 4e-4 standard deviations, bounds the loss left per row by half of that.
-    """
-    fits = fit_linear_svr_groups(bw, FEATURES, TARGET, weight="weight", group="replicate", deltas=WIDTHS[:5])
+    """Linear SVR of every replicate, fitted side by side and scored out of bag."""
+    fits = fit_linear_svr_groups(bw, FEATURES, TARGET, weight="weight", group="replicate")
     preds = {r: linear_prediction(f.coefficients, FEATURES) for r, f in fits.items()}
     oob = bw.where(F.col("weight") == 0)
     return oob.groupBy("replicate").agg(rmse(TARGET, _case_by_replicate(preds)).alias("rmse"))
