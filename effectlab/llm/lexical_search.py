@@ -196,12 +196,13 @@ def _scored(corpus: tuple[int, int]):
     return run
 
 
-def score_exactly(hits: DataFrame, items: DataFrame, docs: DataFrame, corpus: tuple[int, int], best: int) -> DataFrame:
-    """``item_id, rank, doc_id, score`` of each item's ``best`` hits (``item_id, doc_id``, stored) with a score above 0."""
-    # Whole texts are filtered by the ids before they meet the items' terms.
-    texts = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
-    asked = (hits.select("item_id", "doc_id").distinct().join(items, "item_id").groupBy("doc_id", "group")
-             .agg(F.collect_list(F.struct("item_id", "terms", "weights")).alias("asked")))
+def score_exactly(hits: DataFrame, items: DataFrame, docs: DataFrame, corpus: tuple[int, int], best: int, work: Workspace,
+                  name: str) -> DataFrame:
+    """``item_id, rank, doc_id, score`` of each item's ``best`` hits (``item_id, doc_id``) with a score above 0."""
+    asked = work.write(hits.select("item_id", "doc_id").distinct().join(items, "item_id").groupBy("doc_id", "group")
+                       .agg(F.collect_list(F.struct("item_id", "terms", "weights")).alias("asked")), f"{name}-asked")
+    # Stored ids have a known size: while they are few, they filter the texts before any text is shuffled.
+    texts = docs.join(work.write(asked.select("doc_id").distinct(), f"{name}-ids"), "doc_id", "left_semi")
     scores = (texts.join(asked, "doc_id").select("doc_id", "text", "asked")
               .mapInArrow(_scored(corpus), "item_id long, doc_id long, score long")
               .where("score > 0").groupBy("item_id", "doc_id").agg(F.max("score").alias("score")))
@@ -247,9 +248,9 @@ def search(docs: DataFrame, items: DataFrame, work: Workspace, best: int = BEST)
     leading = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("bound"), "doc_id"))
     probes = work.write(possible(items.withColumn("floor", F.lit(1).cast("long")), PROBES * best)
                         .withColumn("place", leading).where(F.col("place") <= PROBES * best), "probes")
-    floors = score_exactly(probes, items, docs, corpus, best).where(F.col("rank") == best).select("item_id", F.col("score").alias("floor"))
+    floors = score_exactly(probes, items, docs, corpus, best, work, "probe").where(F.col("rank") == best).select("item_id", F.col("score").alias("floor"))
     floors = work.write(items.join(floors, "item_id", "left").fillna(1, ["floor"]), "floors")
-    return score_exactly(work.write(possible(floors, None), "possible"), items, docs, corpus, best)
+    return score_exactly(possible(floors, None), items, docs, corpus, best, work, "possible")
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ continues that order.  Each writing attempt makes a file under a name of its
 own; the manifest, written by Spark, lists the files that count, so a lost or
 repeated task leaves no document out and none twice.
 
-Null texts count as empty and hold the end id alone.  Repeated rows are written
-as often as they occur.  An empty table gives no files and an empty manifest.
+Null texts count as empty and hold the end id alone.  Documents without an id come
+first.  Repeated rows are written as often as they occur.  An empty table gives no files and an empty manifest.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ from effectlab.session import Workspace
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
+#: Stands for a missing document id in files; it sorts first, as null does.
+NO_ID = -2 ** 63
 #: Words remembered by a worker with their ids, and the longest that is remembered.
 MEMO_WORDS, MEMO_CHARS = 1_000_000, 40
 #: Texts encoded together.
@@ -51,14 +53,18 @@ _PARTS = re.compile(rf" ?[^\W\d_]++(?=[.,])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPA
 
 
 class TextEncoder:
-    """Encodes whole texts with a byte-level vocabulary, remembering frequent words."""
+    """Encodes whole texts with a byte-level vocabulary, remembering frequent words.
 
-    def __init__(self, vocabulary: str):
+    Strings of special tokens inside a text become these tokens, unless ``plain``.
+    """
+
+    def __init__(self, vocabulary: str, plain: bool = False):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.memo: dict[str, bytes] = {}
 
@@ -70,11 +76,16 @@ class TextEncoder:
         data = ids.tobytes()
         return (data[4 * (low + 1):4 * high] for low, high in zip(cuts, cuts[1:]))
 
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         texts = iter(texts)
         while some := list(islice(texts, TEXTS)):
-            split = [_PARTS.findall(text) for text in some]
+            # A special token parts a text in its own way, so texts with one are not cut.
+            marked = {i: self._whole(text) for i, text in enumerate(some) if any(token in text for token in self.special)}
+            split = [[] if i in marked else _PARTS.findall(text) for i, text in enumerate(some)]
             new = {p for parts in split for p in parts if p not in self.memo}
             if len(self.memo) + len(new) > MEMO_WORDS:
                 self.memo, new = {}, {p for parts in split for p in parts}
@@ -83,10 +94,9 @@ class TextEncoder:
             if words:
                 known.update(zip(words, self._encode(words), strict=True))
             for p in spaces:
-                ids = self.tokenizer.encode(p, add_special_tokens=False).ids
-                known[p] = np.array(ids, dtype="<u4").tobytes()
-            for parts in split:
-                yield b"".join([known[p] for p in parts])
+                known[p] = self._whole(p)
+            for i, parts in enumerate(split):
+                yield marked[i] if i in marked else b"".join([known[p] for p in parts])
             for p in words:
                 if len(p) > MEMO_CHARS:
                     del known[p]
@@ -167,7 +177,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             while batch is not None:
                 texts = (x.as_py() or "" for x in batch.column("text"))
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    yield doc_id, ids + end
+                    yield NO_ID if doc_id is None else doc_id, ids + end
                 batch = next(batches, None)
 
         part = TaskContext.get().partitionId()
@@ -192,7 +202,7 @@ def read_index(files: DataFrame) -> DataFrame:
                 source, start, out = open_token_file(row["path"]), row["start"], []
                 for position, doc_id in enumerate(source.doc_ids.tolist()):
                     ids = source.ids_of(position)
-                    out.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+                    out.append((None if doc_id == NO_ID else doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
                     start += len(ids)
                 columns = list(zip(*out)) or [()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns],

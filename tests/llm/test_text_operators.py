@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -58,19 +59,30 @@ def test_token_files_round_trip_and_random_access(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary(token_files.VOCABULARY))
-    tokenizer.encode_special_tokens = True
     work = Workspace.fresh(spark, "tokens-test")
-    texts = ODD + ["it's <|endoftext|>, really.  Two  spaces\n\nand lines"]
+    # Made-up texts with the string of a special token.
+    texts = ODD + ["it's <|endoftext|>, really.  Two  spaces\n\nand lines", "a  <|endoftext|>  b", "<|endoftext|"]
     files = work.write(token_files.write_token_files(documents(spark, texts), work.path("files"),
                                                      vocabulary(token_files.VOCABULARY)), "files-written")
     expected = [tokenizer.encode(t or "", add_special_tokens=False).ids + [token_files.END_ID] for t in texts]
-    assert [r.n_tokens for r in token_files.read_index(files).orderBy("doc_id").collect()] == [len(x) for x in expected]
+    assert 50256 in expected[-2]
+    start = 0
+    for row, ids in zip(token_files.read_index(files).orderBy("doc_id").collect(), expected, strict=True):
+        assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
     for row in files.collect():
         stored = token_files.open_token_file(row.path)
         for position in reversed(range(row.documents)):
             assert stored.ids_of(position).tolist() == expected[stored.doc_ids[position]]
 
 
+def test_token_files_hold_documents_without_an_id(spark):
+    rows = spark.createDataFrame([(5, "b"), (None, "no id"), (-3, "a")], "doc_id long, text string")
+    work = Workspace.fresh(spark, "no-id-test")
+    files = work.write(token_files.write_token_files(rows, work.path("files"), vocabulary(token_files.VOCABULARY)), "files-written")
+    assert [r.doc_id for r in token_files.read_index(files).orderBy("start").collect()] == [None, -3, 5]
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
