@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from effectlab.llm.lookups import picked
 from effectlab.session import Workspace
 
 BEST = 10
@@ -201,8 +202,7 @@ def score_exactly(hits: DataFrame, items: DataFrame, docs: DataFrame, corpus: tu
     """``item_id, rank, doc_id, score`` of each item's ``best`` hits (``item_id, doc_id``) with a score above 0."""
     asked = work.write(hits.select("item_id", "doc_id").distinct().join(items, "item_id").groupBy("doc_id", "group")
                        .agg(F.collect_list(F.struct("item_id", "terms", "weights")).alias("asked")), f"{name}-asked")
-    # Stored ids have a known size: while they are few, they filter the texts before any text is shuffled.
-    texts = docs.join(work.write(asked.select("doc_id").distinct(), f"{name}-ids"), "doc_id", "left_semi")
+    texts = picked(docs, work.write(asked.select("doc_id").distinct(), f"{name}-ids"))
     scores = (texts.join(asked, "doc_id").select("doc_id", "text", "asked")
               .mapInArrow(_scored(corpus), "item_id long, doc_id long, score long")
               .where("score > 0").groupBy("item_id", "doc_id").agg(F.max("score").alias("score")))

@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.llm.components import connected_components
+from effectlab.llm.lookups import picked
 from effectlab.llm.vector_blocks import search_blocks
 from effectlab.session import Workspace
 
@@ -102,9 +103,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """The pairs ``(a, b)`` that are links by their full sets."""
     pairs = work.write(pairs, "pairs")
-    # Stored ids have a known size: while they are few, they filter the texts before any text is shuffled.
-    needed = work.write(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
-    texts = texts.join(needed, "doc_id", "left_semi")
+    texts = picked(texts, work.write(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired"))
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed, "a long, b long").distinct()
@@ -152,7 +151,8 @@ def near_duplicates(docs: DataFrame, work: Workspace) -> DataFrame:
 
     rest = _unsettled(shared, members, classes)
     groups = connected_components(rest, work, "unsettled").select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    sets = work.write(docs.join(groups, "doc_id").select("group", "doc_id", "text").mapInArrow(
+    groups = work.write(groups, "groups")
+    sets = work.write(picked(docs, groups.select("doc_id")).join(groups, "doc_id").select("group", "doc_id", "text").mapInArrow(
         _sets, "group long, id long, vector array<long>"), "sets")
     more = work.write(search_blocks(sets, sets, _links_between, "long", BLOCK, BLOCK)
                       .select(F.col("query_id").alias("a"), F.col("vec_id").alias("b")), "more-links")

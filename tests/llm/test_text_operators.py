@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from effectlab.llm import chat, mixing, near_duplicates, personal_data, pieces, quality, token_files, toxicity
+from effectlab.llm import chat, lookups, mixing, near_duplicates, personal_data, pieces, quality, token_files, toxicity
 from effectlab.session import Workspace
 
 DOCS = "doc_id long, text string, source string, lang string, score double, topic string"
@@ -55,6 +55,14 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(sets[i]), component[i], component[i] == i) for i in range(len(texts))}
 
 
+def test_documents_are_picked_alike_with_few_and_many_ids(spark, monkeypatch):
+    docs = documents(spark, ["a", "b", None, "d"])
+    ids = spark.createDataFrame([(1,), (2,), (9,)], "doc_id long")
+    for most in (5, 1):
+        monkeypatch.setattr(lookups, "MOST_IDS", most)
+        assert sorted(r.doc_id for r in lookups.picked(docs, ids).collect()) == [1, 2]
+
+
 def test_token_files_round_trip_and_random_access(spark):
     from tokenizers import Tokenizer
 
