@@ -63,7 +63,8 @@ class TextEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = plain
+        # Words are encoded as ordinary text, which is faster; only texts with a special token need it found.
+        self.tokenizer.encode_special_tokens = True
         self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.memo: dict[str, bytes] = {}
@@ -76,15 +77,18 @@ class TextEncoder:
         data = ids.tobytes()
         return (data[4 * (low + 1):4 * high] for low, high in zip(cuts, cuts[1:]))
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _whole(self, text: str, special: bool = False) -> bytes:
+        self.tokenizer.encode_special_tokens = not special
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.tokenizer.encode_special_tokens = True
+        return np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         texts = iter(texts)
         while some := list(islice(texts, TEXTS)):
             # A special token parts a text in its own way, so texts with one are not cut.
-            marked = {i: self._whole(text) for i, text in enumerate(some) if any(token in text for token in self.special)}
+            marked = {i: self._whole(text, special=True) for i, text in enumerate(some) if any(token in text for token in self.special)}
             split = [[] if i in marked else _PARTS.findall(text) for i, text in enumerate(some)]
             new = {p for parts in split for p in parts if p not in self.memo}
             if len(self.memo) + len(new) > MEMO_WORDS:
