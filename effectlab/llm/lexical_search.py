@@ -248,7 +248,8 @@ def search(docs: DataFrame, items: DataFrame, work: Workspace, best: int = BEST)
     leading = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("bound"), "doc_id"))
     probes = work.write(possible(items.withColumn("floor", F.lit(1).cast("long")), PROBES * best)
                         .withColumn("place", leading).where(F.col("place") <= PROBES * best), "probes")
-    floors = score_exactly(probes, items, docs, corpus, best, work, "probe").where(F.col("rank") == best).select("item_id", F.col("score").alias("floor"))
+    floors = (score_exactly(probes, items, docs, corpus, best, work, "probe").where(F.col("rank") == best)
+              .select("item_id", F.col("score").alias("floor")))
     floors = work.write(items.join(floors, "item_id", "left").fillna(1, ["floor"]), "floors")
     return score_exactly(possible(floors, None), items, docs, corpus, best, work, "possible")
 
