@@ -25,7 +25,8 @@ def test_playing_times(spark):
 
 def test_contradictory_lines_are_set_aside(spark, sf001):
     games, details = settled_games(read_source(spark, sf001, "games")), read_source(spark, sf001, "games_details")
-    line = details.where("PTS > 0").join(games.where("HOME_TEAM_ID <> VISITOR_TEAM_ID").select("GAME_ID"), "GAME_ID", "left_semi").orderBy("GAME_ID", "PLAYER_ID").limit(1)
+    played = games.where("HOME_TEAM_ID <> VISITOR_TEAM_ID").select("GAME_ID")
+    line = details.where("PTS > 0").join(played, "GAME_ID", "left_semi").orderBy("GAME_ID", "PLAYER_ID").limit(1)
     before, after = (players.season_records(games, rows, Workspace.fresh(spark, "players-test")) for rows in (
         details, details.unionByName(line.withColumn("PTS", F.col("PTS") + 1))))
     assert after.agg(F.sum("games")).first()[0] == before.agg(F.sum("games")).first()[0] - 1
