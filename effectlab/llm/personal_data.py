@@ -50,6 +50,9 @@ TURNS, SUPPORT, TRUSTED = 3, 5, 0.6
 #: Least share of a pattern's words in all texts that must stand beside a value.
 SPECIFIC = 0.1
 
+#: Code points in a block of text when spans are masked.
+BLOCK = 1000
+
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -60,19 +63,30 @@ def _parts(text: Column, pattern: str) -> Column:
                         F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"))
 
 
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, join) -> Column:
+    """Running totals of an array under ``join``, which must pass over or return nulls.
+
+    Each turn joins entries twice as far apart as the last one, so an array of n entries takes log n turns.
+    """
+    return _with(values, lambda v: F.aggregate(
+        F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda apart: apart < F.size(v)), v,
+        lambda sums, apart: F.transform(sums, lambda x, i: F.coalesce(join(x, F.get(sums, i - apart)), x))))
+
+
 def _matches(text: Column, kind: str, pattern: str, valid) -> Column:
     """Spans of a pattern: the gaps between matches, and the matches, give their positions."""
-    both = _parts(text, pattern)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
+    def spans(parts: Column) -> Column:
+        ends = _running(F.transform(parts, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))),
+                        lambda a, b: a + b)
+        return F.array_compact(F.zip_with(parts, ends, lambda p, end: F.when(valid(p), F.struct(
+            (end - F.length(p["hit"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end")))))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["hit"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.coalesce(valid(pair), F.lit(False)), F.array_append(
-            state["found"], span)).otherwise(state["found"]).alias("found"))
-
-    return F.aggregate(both, start, step, lambda state: state["found"])
+    return _with(_parts(text, pattern), spans).cast(SPAN)
 
 
 def _digits(hit: Column) -> Column:
@@ -118,16 +132,17 @@ def _contexts(part: Column) -> Column:
         F.when(after != "", F.concat(F.lit("_ "), F.lower(after)))))
 
 
-def _specific(edges: DataFrame, texts: DataFrame) -> DataFrame:
+def _specific(edges: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Patterns with enough distinct values whose words mostly do not stand elsewhere."""
     words = F.regexp_replace("pattern", "^_ | _$", "")
-    able = edges.groupBy("pattern").agg(F.count("*").alias("n"), F.sum("times").alias("times")).where(
-        F.col("n") >= SUPPORT).withColumn("words", words)
+    # Stored, so that the planner broadcasts the patterns only while they are small.
+    able = work.write(edges.groupBy("pattern").agg(F.count("*").alias("n"), F.sum("times").alias("times")).where(
+        F.col("n") >= SUPPORT).withColumn("words", words), "supported")
     said = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}_]+"), 0)
     pairs = F.zip_with("said", F.slice("said", F.lit(2), F.size("said")), lambda a, b: F.concat(a, F.lit(" "), b))
     # A cue's sign makes it specific; the words of all other patterns are counted.
     uses = (texts.select(said.alias("said")).select(F.explode(F.concat("said", pairs)).alias("words"))
-            .join(F.broadcast(able.select("words").distinct()), "words", "left_semi").groupBy("words").agg(F.count("*").alias("uses")))
+            .join(able.select("words"), "words", "left_semi").groupBy("words").agg(F.count("*").alias("uses")))
     return able.join(uses, "words", "left").where(
         F.col("words").rlike("[:=]$") | (F.col("times") >= SPECIFIC * F.col("uses"))).select("pattern")
 
@@ -140,7 +155,7 @@ def trusted_patterns(texts: DataFrame, work: Workspace) -> DataFrame:
     edges = work.write(found.select(F.explode("found.patterns").alias("pattern"), "found.value")
                        .groupBy("pattern", "value").agg(F.count("*").alias("times"))
                        .withColumn("known", _value_score(F.col("value"))), "all-edges")
-    edges = work.write(edges.join(_specific(edges, texts), "pattern", "left_semi"), "edges")
+    edges = work.write(edges.join(_specific(edges, texts, work), "pattern", "left_semi"), "edges")
     scores = edges.select("value", F.col("known").alias("score")).distinct()
     for turn in range(TURNS):
         patterns = work.write(edges.join(scores, "value").groupBy("pattern").agg(
@@ -150,6 +165,16 @@ def trusted_patterns(texts: DataFrame, work: Workspace) -> DataFrame:
     return patterns.where(F.col("score") >= TRUSTED).select("pattern")
 
 
+def _apart(spans: Column) -> Column:
+    """Sorted spans without the found values that lie inside a known entity.
+
+    A long key may hold a run that looks like a card, so values around a known entity stay.
+    """
+    known = lambda span: span["kind"] < len(PATTERNS)
+    reached = _running(F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(0)), F.greatest)
+    return F.array_compact(F.zip_with(spans, reached, lambda s, end: F.when(known(s) | (end < s["end"]), s)))
+
+
 def find_personal_data(docs: DataFrame, work: Workspace) -> DataFrame:
     """All rows and columns of ``docs`` with ``_spans``: sorted by start, then kind (an index into ``KINDS``)."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -165,9 +190,8 @@ def find_personal_data(docs: DataFrame, work: Workspace) -> DataFrame:
     beside = lambda part: _is_candidate(part["hit"]) & F.arrays_overlap(_contexts(part), F.col("_trusted"))
     others = F.when((F.size("_trusted") > 0) & text.rlike("[0-9]"), _matches(text, FOUND, VALUE, beside)).otherwise(none)
     found = docs.join(F.broadcast(trusted)).withColumn("_known", known).withColumn("_others", others)
-    # A long key may hold a run that looks like a card; only values inside a known entity are left out.
-    apart = F.filter("_others", lambda s: ~F.exists("_known", lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])))
-    return found.withColumn("_spans", F.sort_array(F.concat("_known", apart))).drop("_trusted", "_known", "_others")
+    return found.withColumn("_spans", _with(F.sort_array(F.concat("_known", "_others")), _apart)).drop(
+        "_trusted", "_known", "_others")
 
 
 def _listed(spans: Column) -> Column:
@@ -177,18 +201,25 @@ def _listed(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """The text with every span replaced by its kind in angle brackets; of overlapping spans the first counts.
+
+    The text is cut into blocks first, so that a gap is read without counting from the start of the text.
+    """
     kinds = F.array(*(F.lit(f"<{k}>") for k in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), 0)
+
+    def gap(parts: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / BLOCK).cast("int") for at in (start, end))
+        return F.substring(F.array_join(F.slice(parts, first + 1, last - first + 1), ""), start % BLOCK + 1, end - start)
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] >= state["at"], F.struct(
-            span["end"].alias("at"), F.concat(state["parts"], F.array(gap, F.get(kinds, span["kind"]))).alias("parts"))
-        ).otherwise(F.struct(F.greatest(state["at"], span["end"]).alias("at"), state["parts"].alias("parts")))
+    def joined(both: Column) -> Column:
+        pieces = F.transform(spans, lambda s, i: _with(F.coalesce(F.get(both["reached"], i - 1), F.lit(0)), lambda at: F.when(
+            s["start"] >= at, F.concat(gap(both["blocks"], at, s["start"]), F.get(kinds, s["kind"]))).otherwise("")))
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.array_max(both["reached"]) + 1, F.length(text)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))))
+    reached = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) == 0, text).otherwise(
+        _with(F.struct(blocks.alias("blocks"), reached.alias("reached")), joined))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

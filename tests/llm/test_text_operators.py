@@ -122,6 +122,16 @@ def test_long_secrets_are_masked_whole(spark):
         'token = "<identifier>" end']
 
 
+def test_texts_with_very_many_matches_are_masked_whole(spark):
+    # Made-up addresses; the steps are few for any number of matches.
+    count = 20_000
+    text = " é ".join(f"u{i}@example.org" for i in range(count))
+    found = personal_data.find_personal_data(documents(spark, [text]), Workspace.fresh(spark, "many-test"))
+    row = found.select("_spans", personal_data.mask(F.col("text"), F.col("_spans")).alias("masked")).first()
+    assert all(text[s.start:s.end] == f"u{i}@example.org" for i, s in enumerate(row._spans)) and len(row._spans) == count
+    assert row.masked == " é ".join(["<email>"] * count)
+
+
 def test_identifiers_in_prose_are_found_by_the_words_around_them(spark):
     # Made-up numbers; "in 2001" and the like are no identifiers.
     texts = [f"Please {words} +1 234 555 01{i:02} today. It opened in {2000 + i}." for i in range(9) for words in ("call", "note my number is")]
