@@ -141,28 +141,22 @@ def nested_split(df: DataFrame, target: str, key: str, p_outer: float = 0.1, p_i
 
 
 def coverage_labels(split_rows: DataFrame, coverage_keys: Sequence[tuple[str, str]],
-                    set_column: str = "set") -> DataFrame:
+                    set_column: str = "set", rest: DataFrame | None = None) -> DataFrame:
     """Relabel holdout rows: ``validation`` if every key value occurs in the rest, else ``returned``.
 
     Each ``(holdout column, rest column)`` pair is tested separately, as two
-    semi-joins would.  The distinct key values of the remaining rows are a
-    small aggregate; the adaptive planner broadcasts them once their size is
-    known.  Train and test rows keep their labels.
+    semi-joins would.  ``rest`` may name other rows than those outside the holdout.
+    Only holdout rows are joined; train and test rows keep their labels where they are.
     """
-    rest = split_rows.where(F.col(set_column) != "holdout")
-    out = split_rows
-    flags = []
+    if rest is None:
+        rest = split_rows.where(F.col(set_column) != "holdout")
+    held, covered = split_rows.where(F.col(set_column) == "holdout"), F.lit(True)
     for i, (column, rest_column) in enumerate(coverage_keys):
         seen = rest.select(F.col(rest_column).alias(f"_seen{i}")).where(F.col(f"_seen{i}").isNotNull()).distinct()
-        out = (out.join(seen.withColumn(f"_hit{i}", F.lit(True)), F.col(column) == F.col(f"_seen{i}"), "left")
-               .drop(f"_seen{i}"))
-        flags.append(F.coalesce(F.col(f"_hit{i}"), F.lit(False)))
-    covered = flags[0]
-    for flag in flags[1:]:
-        covered = covered & flag
-    label = (F.when(F.col(set_column) != "holdout", F.col(set_column))
-             .when(covered, "validation").otherwise("returned"))
-    return out.withColumn("split", label).drop(*[f"_hit{i}" for i in range(len(flags))])
+        held = held.join(seen, F.col(column) == F.col(f"_seen{i}"), "left")
+        covered = covered & F.col(f"_seen{i}").isNotNull()
+    held = held.select(*split_rows.columns, F.when(covered, "validation").otherwise("returned").alias("split"))
+    return split_rows.where(F.col(set_column) != "holdout").withColumn("split", F.col(set_column)).unionByName(held)
 
 
 def semi_join_coverage(holdout: DataFrame, rest: DataFrame,

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from effectlab.functions.columns import full_row_hash, rmse
@@ -44,7 +44,7 @@ def training_games(spark: SparkSession, data_dir: str, workspace: Workspace | No
 
 def _test_rows(spark: SparkSession, data_dir: str, ws=None) -> DataFrame:
     ws = ws or build_working_set(spark, data_dir)
-    return ws.test.select("row_key", *FEATURES, TARGET)
+    return ws.test.select("row_key", "GAME_ID", *FEATURES, TARGET)
 
 
 def _score(test: DataFrame, prediction) -> DataFrame:
@@ -66,16 +66,16 @@ def glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_rows(spark, FEATURES, glm_gaussian(games, FEATURES, TARGET))
 
 
+def prediction_as_written(beta) -> Column:
+    """The home-win coefficient multiplies the field-goal spread and the last one is unused; null without estimates."""
+    return F.lit(None).cast("double") if beta is None else linear_prediction([beta[0], beta[1]], ["FG_PCT_spread"])
+
+
 def _linear_rmse(spark, data_dir, beta, as_written: bool, ws=None) -> DataFrame:
     test = _test_rows(spark, data_dir, ws)
     if beta is None:
         return _score(test, F.lit(None).cast("double"))
-    if as_written:
-        # the home-win coefficient multiplies the field-goal spread; the last one is unused
-        pred = linear_prediction([beta[0], beta[1]], ["FG_PCT_spread"])
-    else:
-        pred = linear_prediction(beta, FEATURES)
-    return _score(test, pred)
+    return _score(test, prediction_as_written(beta) if as_written else linear_prediction(beta, FEATURES))
 
 
 def linear_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +99,17 @@ def glm_score_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------------- kNN
 
 
-def knn_test_rmse(spark: SparkSession, data_dir: str, ks=KNN_KS, working=None) -> DataFrame:
+def knn_scored(spark: SparkSession, data_dir: str, ks=KNN_KS, working=None) -> DataFrame:
+    """Test rows with the prediction ``pred_<k>`` of every k."""
     ws = Workspace.fresh(spark, "knn")
     games = training_games(spark, data_dir, ws)
     test = _test_rows(spark, data_dir, working)
     points = ws.write(collapse_points(games, FEATURES, TARGET), "knn_points")
     preds = knn_predictions(points, test.select(*FEATURES), FEATURES, ks, ws)
-    scored = test.join(preds, list(FEATURES), "left")
+    return test.join(preds, list(FEATURES), "left")
+
+
+def knn_errors(scored: DataFrame, ks=KNN_KS) -> DataFrame:
     totals = scored.agg(F.count(F.lit(1)).alias("n"),
                         *[rmse(TARGET, F.col(f"pred_{k}")).alias(f"r{k}") for k in ks])
     pairs = ", ".join(f"{k}, r{k}" for k in ks)
@@ -113,6 +117,10 @@ def knn_test_rmse(spark: SparkSession, data_dir: str, ks=KNN_KS, working=None) -
         F.col("k").cast("int").alias("k"), "rmse", "n")
 
 
+def knn_test_rmse(spark: SparkSession, data_dir: str, ks=KNN_KS, working=None) -> DataFrame:
+    return knn_errors(knn_scored(spark, data_dir, ks, working), ks)
+
+
 def knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of nearest-neighbour regression for 5, 7 and 9 neighbours, ties kept."""
     return knn_test_rmse(spark, data_dir)

@@ -85,6 +85,17 @@ def source_signature(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     return tuple(file_signature(spark, source_path(data_dir, t)) for t in ("games", "games_details"))
 
 
+def _workspace(spark: SparkSession, data_dir: str, seed: int, p: float) -> Workspace:
+    return Workspace.stable(spark, "working-set", seed, p, *source_signature(spark, data_dir))
+
+
+def stored_joined_rows(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Complete games joined to their player rows, written by the first job that needs them."""
+    ws = workspace or _workspace(spark, data_dir, SEED, HOLDOUT_SHARE)
+    return ws.reuse_or_write("joined", lambda: joined_rows(
+        read_source(spark, data_dir, "games"), read_source(spark, data_dir, "games_details")))
+
+
 def build_working_set(spark: SparkSession, data_dir: str, workspace: Workspace | None = None,
                       seed: int = SEED, p: float = HOLDOUT_SHARE) -> WorkingSet:
     """Read ``games`` and ``games_details`` below ``data_dir`` and build the labelled rows.
@@ -94,13 +105,10 @@ def build_working_set(spark: SparkSession, data_dir: str, workspace: Workspace |
     stored working set, and a job stopped part way resumes from the last
     table it finished.  Changed source files get a new folder.
     """
-    ws = workspace or Workspace.stable(spark, "working-set", seed, p, *source_signature(spark, data_dir))
+    ws = workspace or _workspace(spark, data_dir, seed, p)
     if ws.has("working_set"):
         return WorkingSet(ws.read("working_set"), ws)
-    games = read_source(spark, data_dir, "games")
-    details = read_source(spark, data_dir, "games_details")
-    joined = ws.reuse_or_write("joined", lambda: joined_rows(games, details))
-    labelled = label_rows(joined, ws, seed, p)
+    labelled = label_rows(stored_joined_rows(spark, data_dir, ws), ws, seed, p)
     return WorkingSet(ws.write(labelled, "working_set"), ws)
 
 
