@@ -6,8 +6,6 @@ already stored is skipped, so a stopped job goes on where it ended.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from effectlab.session import Workspace, complete_tables
 
 TEAM_COLUMNS = ("HOME_TEAM_ID", "VISITOR_TEAM_ID")
 PREFIX = "season-"
-#: Seasons that are split at the same time.
-AT_ONCE = 8
 
 
 def _name(season: int) -> str:
@@ -53,11 +49,10 @@ def grow(store: Workspace, joined: DataFrame, seed: int = SEED, p: float = HOLDO
         store.write(sets.where("set <> 'holdout'").select("SEASON", *TEAM_COLUMNS).distinct(), f"teams/{_name(season)}")
         return sets
 
-    # The splits do not depend on each other; the labels are stored in order of season.
-    with ThreadPoolExecutor(AT_ONCE) as pool:
-        for season, sets in zip(new, pool.map(split, new)):
-            teams = [store.path(f"teams/{_name(s)}") for s in {*stored, *new} if s <= season]
-            store.write(coverage_labels(sets, COVERAGE_KEYS, rest=spark.read.parquet(*teams)).drop("set"), f"rows/{_name(season)}")
+    for season in new:
+        sets = split(season)
+        teams = [store.path(f"teams/{_name(s)}") for s in {*stored, *new} if s <= season]
+        store.write(coverage_labels(sets, COVERAGE_KEYS, rest=spark.read.parquet(*teams)).drop("set"), f"rows/{_name(season)}")
     done = [store.path(f"rows/{n}") for n in complete_tables(spark, store.path("rows"))]
     return spark.read.parquet(*done) if done else joined.withColumn("split", F.lit(None).cast("string"))
 
