@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from effectlab.operators.prepare import detail_join, drop_incomplete, null_audit, with_spreads
-from effectlab.operators.split import nested_split, null_safe_anti_join, stratified_holdout
+from effectlab.operators.split import nested_split, null_safe_anti_join, stratified_holdout, with_order_numbers
 from effectlab.functions.columns import rmse
 
 GAMES = "GAME_ID long, PTS_home long, PTS_away long, FG_PCT_home double, FG_PCT_away double"
@@ -73,3 +73,20 @@ def test_split_does_not_depend_on_partitioning(spark):
     b = nested_split(df.repartition(7), "PTS_spread", "row_key", seed=5).select("row_key", "set")
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.select("row_key").distinct().count() == df.count()
+
+
+def test_quota_that_ends_among_copies_of_one_row_is_met_exactly(spark):
+    # Five keys with 200 copies each: the tenth ends inside one of them.
+    df = spark.createDataFrame([(f"k{i % 5}", 1 + i % 2) for i in range(1000)], "row_key string, PTS_spread long")
+    out = stratified_holdout(df, "PTS_spread", "row_key", 0.1, 1, "outer")
+    counts = out.groupBy("stratum").agg(F.count("*").alias("n"), F.count_if("held_out").alias("held")).collect()
+    assert all(r["held"] == math.ceil(0.1 * r["n"]) for r in counts)
+
+
+def test_stored_order_numbers_give_the_same_split_without_another_hash(spark):
+    df = _rows(spark)
+    stored = with_order_numbers(df, "row_key", 5)
+    a, b = (nested_split(x, "PTS_spread", "row_key", seed=5).select("row_key", "set") for x in (df, stored))
+    assert sorted(a.collect()) == sorted(b.collect())
+    held = stratified_holdout(stored.cache(), "PTS_spread", "row_key", 0.1, 5, "outer").select("row_key", "held_out")
+    assert "md5" not in held._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
