@@ -14,6 +14,9 @@ array with one effect per penalty, residuals are arrays, and one grouped
 aggregate per stage sums every slot.  A 31-penalty sweep therefore costs
 the same number of scans and shuffles as a single fit.
 
+Equal training rows can be counted first (:func:`counted_rows`), which pays where
+many rows share their keys and target, as the players of one game do.
+
 Each stage's table is written before the next stage starts.  That cuts the
 lineage (otherwise the plan of stage ``j`` contains every earlier stage),
 gives the planner the table's true size, and lets a stopped fit resume from
@@ -91,8 +94,17 @@ def _residual_array(target: str, mu: float, effect_columns: Sequence[str], slots
     return r
 
 
-def _mean_table(train: DataFrame, target: str) -> DataFrame:
-    return train.agg(F.avg(F.col(target).cast("double")).alias("mu"), F.count(F.lit(1)).alias("n"))
+def counted_rows(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows alike in ``columns`` as one row with their number ``_n``; a fit on them takes ``weight="_n"``."""
+    return train.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _mean_table(train: DataFrame, target: str, weight: str | None = None) -> DataFrame:
+    y = F.col(target).cast("double")
+    if weight is None:
+        return train.agg(F.avg(y).alias("mu"), F.count(F.lit(1)).alias("n"))
+    known = F.sum(F.when(y.isNotNull(), F.col(weight)))
+    return train.agg((F.sum(y * F.col(weight)) / known).alias("mu"), F.coalesce(F.sum(weight), F.lit(0)).alias("n"))
 
 
 def fit_mean(train: DataFrame, target: str) -> tuple[float, int]:
@@ -106,9 +118,11 @@ def _mean_of(row) -> tuple[float, int]:
 
 def fit_effects(train: DataFrame, target: str, stages: Sequence[Stage | str],
                 penalties: Sequence[float] = (0.0,), store: Workspace | None = None,
-                name: str = "effects") -> EffectsFit:
+                name: str = "effects", weight: str | None = None) -> EffectsFit:
     """Fit the stages in order on ``train``; ``mu`` is never shrunk.
 
+    ``weight`` names a column that says how many equal rows a row stands for.
+
     With a ``store``, each finished table is kept under ``<name>/stage=<j>``
     and a rerun with the same store reads it instead of refitting.
     """
@@ -122,36 +136,37 @@ def fit_effects(train: DataFrame, target: str, stages: Sequence[Stage | str],
         head = store.read(f"{name}/stage=0").first()
         mu, n = _mean_of(head)
     elif store is not None:
-        head = store.write(_mean_table(train, target), f"{name}/stage=0").first()
+        head = store.write(_mean_table(train, target, weight), f"{name}/stage=0").first()
         mu, n = _mean_of(head)
     else:
-        mu, n = fit_mean(train, target)
+        mu, n = _mean_of(_mean_table(train, target, weight).first())
     fit = EffectsFit(mu=mu, n=n, penalties=pens, stages=stage_list)
     for j, stage in enumerate(stage_list):
         table_name = f"{name}/stage={j + 1}"
         if store is not None and store.has(table_name):
             table = store.read(table_name)
         else:
-            table = _fit_stage(train, target, fit, j)
+            table = _fit_stage(train, target, fit, j, weight)
             ws = store or Workspace.fresh(train.sparkSession, "effects")
             table = ws.write(table, table_name)
         fit.tables.append(table)
     return fit
 
 
-def _fit_stage(train: DataFrame, target: str, fit: EffectsFit, j: int) -> DataFrame:
+def _fit_stage(train: DataFrame, target: str, fit: EffectsFit, j: int, weight: str | None = None) -> DataFrame:
     stage = fit.stages[j]
     rows = train if stage.where is None else train.where(stage.where)
     earlier = stage.earlier(j)
-    rows = attach_effects(rows.select(target, stage.key, *[fit.stages[i].key for i in earlier
-                                                             if fit.stages[i].key != stage.key]),
+    times = F.lit(1) if weight is None else F.col(weight)
+    rows = attach_effects(rows.select(target, times.alias("_n"), stage.key, *[fit.stages[i].key for i in earlier
+                                                                               if fit.stages[i].key != stage.key]),
                           fit, earlier)
     columns = [f"_b{i}" for i in earlier]
     slots = len(fit.penalties)
-    narrow = rows.select(F.col(stage.key).alias("_k"),
+    narrow = rows.select(F.col(stage.key).alias("_k"), "_n",
                          _residual_array(target, fit.mu, columns, slots).alias("_r"))
-    sums = [F.sum(F.col("_r")[s]).alias(f"_s{s}") for s in range(slots)]
-    grouped = narrow.groupBy("_k").agg(F.count(F.lit(1)).alias("n"), *sums)
+    sums = [F.sum(F.col("_r")[s] * F.col("_n")).alias(f"_s{s}") for s in range(slots)]
+    grouped = narrow.groupBy("_k").agg(F.sum("_n").alias("n"), *sums)
     effect = F.array(*[F.col(f"_s{s}") / (F.col("n") + F.lit(p)) for s, p in enumerate(fit.penalties)])
     return grouped.select("_k", effect.alias("effect"), "n")
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from effectlab.functions.columns import fill_missing, rmse
-from effectlab.operators.effects import (EffectsFit, Stage, attach_effects, effect_rows, fit_effects, fit_mean,
+from effectlab.operators.effects import (EffectsFit, Stage, attach_effects, counted_rows, effect_rows, fit_effects, fit_mean,
                                         prediction_array, stage_prediction)
 from effectlab.plans.working_set import TARGET, WorkingSet, build_working_set, cohort_predicate
 from effectlab.session import Workspace, file_signature, literal_rows
@@ -41,9 +41,22 @@ def source_fingerprint(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
     return tuple(file_signature(spark, source_path(data_dir, t)) for t in ("games", "games_details"))
 
 
+def fit_on_training_rows(ws: WorkingSet, stages: Sequence[Stage | str], penalties: Sequence[float] = (0.0,),
+                         store: Workspace | None = None, name: str = "effects", rounded: dict[str, Column] | None = None) -> EffectsFit:
+    """Fit ``stages`` on the training rows, ``rounded`` replacing some of their keys.
+
+    The players of a game differ in no team-level key, so the rows are stored once as
+    counts.  Player points tell them apart within the high-scorer cohort only.
+    """
+    points = F.when(cohort_predicate(), F.col(COHORT_KEY))
+    train = ws.workspace.reuse_or_write("training_counts", lambda: counted_rows(
+        ws.train.withColumn(COHORT_KEY, points), (TARGET, *STAGE_KEYS, COHORT_KEY)))
+    return fit_effects(train.withColumns(rounded or {}), TARGET, stages, penalties, store=store or ws.workspace, name=name, weight="_n")
+
+
 def fit_team_model(ws: WorkingSet, penalties: Sequence[float] = (0.0,), store: Workspace | None = None,
                    name: str = "effects") -> EffectsFit:
-    return fit_effects(ws.train, TARGET, team_stages(), penalties, store=store or ws.workspace, name=name)
+    return fit_on_training_rows(ws, team_stages(), penalties, store, name)
 
 
 def _one_row_rmse(df: DataFrame, prediction) -> DataFrame:
@@ -67,7 +80,7 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-one effect table: mean residual about the training mean per home-win value."""
     ws = build_working_set(spark, data_dir)
-    fit = fit_effects(ws.train, TARGET, ["HOME_TEAM_WINS"], store=ws.workspace, name="group_effect")
+    fit = fit_on_training_rows(ws, ["HOME_TEAM_WINS"], name="group_effect")
     return fit.tables[0].select(F.col("_k").alias("HOME_TEAM_WINS"), F.col("effect")[0].alias("effect"),
                                 F.col("n").cast("long").alias("n"))
 
@@ -75,8 +88,7 @@ def group_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def shrunk_effect(spark: SparkSession, data_dir: str, penalty: float = 3.0) -> DataFrame:
     """Shrunken field-goal-spread effects after a shrunken home-win stage."""
     ws = build_working_set(spark, data_dir)
-    fit = fit_effects(ws.train, TARGET, ["HOME_TEAM_WINS", "FG_PCT_spread"], (penalty,),
-                      store=ws.workspace, name="shrunk_effect")
+    fit = fit_on_training_rows(ws, ["HOME_TEAM_WINS", "FG_PCT_spread"], (penalty,), name="shrunk_effect")
     return fit.tables[1].select(F.col("_k").alias("FG_PCT_spread"), F.col("effect")[0].alias("effect"),
                                 F.col("n").cast("long").alias("n"))
 
@@ -186,9 +198,8 @@ def rounded_key_effects(spark: SparkSession, data_dir: str, decimals: int = 3) -
     """As the ladder, with rate spreads rounded (half away from zero) before grouping."""
     ws = build_working_set(spark, data_dir)
     rounded = {k: F.round(F.col(k), decimals) for k in RATE_KEYS}
-    train = ws.train.withColumns(rounded)
     test = ws.test.withColumns(rounded)
-    fit = fit_effects(train, TARGET, team_stages(), store=ws.workspace, name="rounded_effects")
+    fit = fit_on_training_rows(ws, team_stages(), name="rounded_effects", rounded=rounded)
     return ladder(test, fit)
 
 
@@ -216,7 +227,7 @@ def unseen_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_effect_of(ws: WorkingSet, fit: EffectsFit | None = None) -> DataFrame:
     """Seventh stage fitted as written: its residual leaves out the rebound stage."""
     stages = seven_stages(cohort_subtract=(0, 1, 2, 3, 4))
-    full = fit_effects(ws.train, TARGET, stages, store=ws.workspace, name="cohort_effect")
+    full = fit_on_training_rows(ws, stages, name="cohort_effect")
     cohort = ws.test.where(cohort_predicate())
     scored = score_rows(cohort, full, range(7), on_unseen="null")
     return scored.agg(rmse(TARGET, F.col("prediction")).alias("rmse"), F.count(F.lit(1)).alias("n"),
@@ -231,13 +242,13 @@ def cohort_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularized_fit(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """All seven stages shrunk with one penalty, residuals using the shrunken earlier stages."""
     ws = build_working_set(spark, data_dir)
-    fit = fit_effects(ws.train, TARGET, seven_stages(), (penalty,), store=ws.workspace, name="regularized")
+    fit = fit_on_training_rows(ws, seven_stages(), (penalty,), name="regularized")
     return effect_rows(fit)
 
 
 def sweep_of(ws: WorkingSet, penalties: Sequence[float] = PENALTY_GRID) -> DataFrame:
     """Cohort test error for every penalty, all penalties fitted in the same passes."""
-    fit = fit_effects(ws.train, TARGET, seven_stages(), penalties, store=ws.workspace, name="sweep")
+    fit = fit_on_training_rows(ws, seven_stages(), penalties, name="sweep")
     cohort = attach_effects(ws.test.where(cohort_predicate()), fit, range(7))
     preds, _ = prediction_array(fit, range(7), "null")
     scored = cohort.select(TARGET, preds.alias("_p"))
