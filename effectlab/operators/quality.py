@@ -58,6 +58,20 @@ def orphans(details: DataFrame, games: DataFrame, key: str = "GAME_ID") -> DataF
     return details.join(known, F.col(key) == F.col("_known"), "left_anti")
 
 
+def _distinct_lines(details: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every different row of ``details``, without moving its other columns.
+
+    These are told apart by which of them are null and by 96 bits of two hashes, so only
+    rows alike in all of ``columns`` could ever be mixed up.
+    """
+    others = [F.col(c) for c in details.columns if c not in columns]
+    if not others:
+        return details.select(*columns).distinct()
+    # Hashes pass over nulls, so a value in the next column would look the same without this.
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in others])
+    return details.select(*columns, F.xxhash64(nulls, *others).alias("_x"), F.hash(nulls, *others).alias("_y")).distinct().select(*columns)
+
+
 def box_score_mismatches(games: DataFrame, details: DataFrame,
                          measures: Sequence[str] = ("PTS", "AST", "REB")) -> DataFrame:
     """Game sides whose distinct player rows do not add up to the team line.
@@ -79,10 +93,10 @@ def box_score_mismatches(games: DataFrame, details: DataFrame,
                  *[F.col(f"{m}_home").alias(m) for m in measures]),
         F.struct(F.lit("away").alias("side"), F.col("VISITOR_TEAM_ID").alias("TEAM_ID"),
                  *[F.col(f"{m}_away").alias(m) for m in measures]))).alias("s")).select("GAME_ID", "s.*")
-    players = details.distinct()
+    players = _distinct_lines(details, ("GAME_ID", "TEAM_ID", "PLAYER_ID", *measures))
     sums = players.groupBy("GAME_ID", "TEAM_ID").agg(
         *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"_sum_{m}") for m in measures])
-    with_players = players.select(F.col("GAME_ID").alias("_g")).distinct()
+    with_players = details.select(F.col("GAME_ID").alias("_g")).distinct()
     joined = (sides.join(with_players, F.col("GAME_ID") == F.col("_g"), "left_semi")
               .join(sums, ["GAME_ID", "TEAM_ID"], "left"))
     pairs = ", ".join(f"'{m}', {m}, coalesce(_sum_{m}, 0L)" for m in measures)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from effectlab.operators.quality import box_score_mismatches
 from effectlab.operators.quality import duplicate_report, latest_report, orphans
 from effectlab.plans.quality import GameTable
 from effectlab.session import Workspace
@@ -51,3 +52,15 @@ def test_duplicates_and_orphans(spark):
     assert dups == {1, 2, 4}
     details = spark.createDataFrame([(1, 7), (9, 8)], "GAME_ID long, PLAYER_ID long")
     assert [r["GAME_ID"] for r in orphans(details, games).collect()] == [9]
+
+
+def test_box_scores_count_lines_that_differ_in_other_columns(spark):
+    games = spark.createDataFrame([(1, "Final", 10, 20, 12, 5, 0, 0, 0, 0)], """GAME_ID long, GAME_STATUS_TEXT string, HOME_TEAM_ID long,
+        VISITOR_TEAM_ID long, PTS_home long, PTS_away long, AST_home long, AST_away long, REB_home long, REB_away long""")
+    line = (1, 10, 7, 4, 0, 0)
+    # The same points three times, once with a null that moved to the next column, and one exact repeat.
+    details = spark.createDataFrame([(*line, 3, None), (*line, None, 3), (*line, 3, 3), (*line, 3, 3), (1, 20, 8, 5, 0, 0, 1, 1)],
+                                    "GAME_ID long, TEAM_ID long, PLAYER_ID long, PTS long, AST long, REB long, STL long, BLK long")
+    assert box_score_mismatches(games, details).count() == 0
+    plan = box_score_mismatches(games, details)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [GAME_ID" in plan and not any("STL" in x for x in plan.splitlines() if "Aggregate" in x)
