@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effectlab.operators.bands import rmse_bands
-from effectlab.operators.effects import attach_effects, fit_effects, stage_prediction
+from effectlab.operators.bands import alike_groups, rmse_bands
+from effectlab.operators.effects import attach_effects, stage_prediction
 from effectlab.operators.regression import glm_gaussian, least_squares
 from effectlab.plans import effects_report as er
 from effectlab.plans import library_models as lm
@@ -22,12 +22,13 @@ STEPS = (*range(1, 12), 13, 16)
 
 
 def errors_per_game(rows: DataFrame, predictions: dict[int, Column]) -> DataFrame:
-    """``series, group, n, known, error``: per prediction and game the rows, those with an error, and its squared sum."""
+    """``series, n, known, error``: per prediction and game the rows, those with an error, and its squared sum."""
     square = lambda p: F.pow(F.col(TARGET).cast("double") - p.cast("double"), F.lit(2.0))
-    each = F.array(*(F.struct(F.lit(step).alias("series"), F.nanvl(square(p), F.lit(None).cast("double")).alias("e"))
-                     for step, p in predictions.items()))
-    return (rows.select(F.col("GAME_ID").alias("group"), F.explode(each).alias("x")).groupBy("x.series", "group")
-            .agg(F.count("*").alias("n"), F.count("x.e").alias("known"), F.coalesce(F.sum("x.e"), F.lit(0.0)).alias("error")))
+    each = rows.select("GAME_ID", *(F.nanvl(square(p), F.lit(None).cast("double")).alias(f"e{step}") for step, p in predictions.items()))
+    games = each.groupBy("GAME_ID").agg(F.count("*").alias("n"), *(
+        F.struct(F.lit(step).alias("series"), F.count(f"e{step}").alias("known"),
+                 F.coalesce(F.sum(f"e{step}"), F.lit(0.0)).alias("error")).alias(f"s{step}") for step in predictions))
+    return games.select("n", F.inline(F.array(*(f"s{step}" for step in predictions)))).select("series", "n", "known", "error")
 
 
 def _step_errors(spark: SparkSession, data_dir: str, own: Workspace) -> DataFrame:
@@ -43,7 +44,7 @@ def _step_errors(spark: SparkSession, data_dir: str, own: Workspace) -> DataFram
     parts.append(errors_per_game(near, {13: F.col(f"pred_{best_k}")}))
 
     def cohort(step: int, **settings) -> DataFrame:
-        seven = fit_effects(ws.train, TARGET, store=own, name=f"stages-{step}", **settings)
+        seven = er.fit_on_training_rows(ws, store=own, name=f"stages-{step}", **settings)
         scored = er.score_rows(ws.test.where(cohort_predicate()), seven, range(7), on_unseen="null")
         return errors_per_game(scored, {step: F.col("prediction")})
 
@@ -62,8 +63,8 @@ def _step_errors(spark: SparkSession, data_dir: str, own: Workspace) -> DataFram
 def error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaderboard step's error with its number of games and a 95% band; all null where the error is."""
     own = Workspace.fresh(spark, "error-bands")
-    errors = own.write(_step_errors(spark, data_dir, own), "errors")
-    totals = (errors.groupBy("series").agg(F.sqrt(F.sum("error") / F.sum("n")).alias("rmse"), F.count("*").alias("games"),
+    errors = own.write(alike_groups(_step_errors(spark, data_dir, own), "known"), "errors")
+    totals = (errors.groupBy("series").agg(F.sqrt(F.sum("error") / F.sum("n")).alias("rmse"), F.sum("groups").alias("games"),
                                            F.sum(F.col("n") - F.col("known")).alias("missing")).where("missing = 0"))
     steps = spark.range(1).select(F.explode(F.array(*(F.lit(s) for s in STEPS))).alias("series"))
     return steps.join(totals.join(rmse_bands(errors), "series"), "series", "left").select(

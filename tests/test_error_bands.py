@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from effectlab.operators.bands import rmse_bands
+from effectlab.operators.bands import alike_groups, rmse_bands
 from effectlab.plans.error_bands import STEPS, error_bands
 from effectlab.plans.leaderboard import leaderboard
 
@@ -21,6 +21,18 @@ def test_bands_equal_a_plain_resampling_of_groups(spark):
         assert abs(found[series].lower - lower) < 0.1 * (upper - lower) > abs(found[series].upper - upper)
 
 
+def test_many_groups_need_few_draws_for_the_same_band(spark):
+    rng = np.random.default_rng(6)
+    n, error = rng.integers(1, 4, 20_000), rng.gamma(1.0, 40.0, 20_000)
+    rows = [(1, int(k), float(e * k)) for k, e in zip(n, error)]
+    alike = alike_groups(spark.createDataFrame(rows, "series int, n long, error double")).cache()
+    assert alike.count() < 4_000 and alike.agg({"groups": "sum"}).first()[0] == 20_000
+    found = rmse_bands(alike).first()
+    drawn = rng.integers(0, 20_000, (1_000, 20_000))
+    lower, upper = np.quantile(np.sqrt((error * n)[drawn].sum(1) / n[drawn].sum(1)), [0.025, 0.975])
+    assert abs(found.lower - lower) < 0.15 * (upper - lower) > abs(found.upper - upper)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_errors_are_those_of_the_leaderboard(spark, folder, request):
     folder = request.getfixturevalue(folder)
