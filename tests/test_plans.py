@@ -41,3 +41,8 @@ def test_labelling_moves_no_holdout_rows(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_labelling_reads_the_joined_rows_once(spark, sf001):
+    plan = _plan(label_rows(stored_joined_rows(spark, sf001), Workspace.fresh(spark, "label-test")))
+    assert plan.count("FileScan parquet [row_key#") == 1

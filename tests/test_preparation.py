@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from effectlab.operators.prepare import detail_join, drop_incomplete, null_audit, with_spreads
 from effectlab.operators.split import nested_split, null_safe_anti_join, stratified_holdout, with_order_numbers
+from effectlab.session import Workspace
 from effectlab.functions.columns import rmse
 
 GAMES = "GAME_ID long, PTS_home long, PTS_away long, FG_PCT_home double, FG_PCT_away double"
@@ -90,3 +91,12 @@ def test_stored_order_numbers_give_the_same_split_without_another_hash(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     held = stratified_holdout(stored.cache(), "PTS_spread", "row_key", 0.1, 5, "outer").select("row_key", "held_out")
     assert "md5" not in held._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+
+
+def test_stored_copies_of_one_row_meet_the_quota_exactly(spark):
+    # Made-up rows: five keys with 200 copies each, so that the tenth ends inside one of them.
+    df = spark.createDataFrame([(f"k{i % 5}", 1 + i % 2) for i in range(1000)], "row_key string, PTS_spread long")
+    stored = Workspace.fresh(spark, "copies-test").write(with_order_numbers(df, "row_key", 1), "rows")
+    a, b = (nested_split(x, "PTS_spread", "row_key").groupBy("row_key", "PTS_spread", "set").count() for x in (df, stored))
+    assert sorted(a.collect()) == sorted(b.collect())
+    assert "Union" not in nested_split(stored, "PTS_spread", "row_key")._jdf.queryExecution().optimizedPlan().toString()
