@@ -1,7 +1,8 @@
 """A labelled working set that grows season by season and never changes a label already given.
 
-Each season is split by itself and stored in a folder of its own.  A season that is
-already stored is skipped, so a stopped job goes on where it ended.
+Each season is split by itself.  Seasons that arrive together are split in the same passes
+over the rows and stored in one folder.  A season that is already stored is skipped, so a
+stopped job goes on after the last folder it finished.
 """
 
 from __future__ import annotations
@@ -14,47 +15,29 @@ from effectlab.plans.working_set import COVERAGE_KEYS, HOLDOUT_SHARE, ROW_KEY, S
 from effectlab.session import Workspace, complete_tables
 
 TEAM_COLUMNS = ("HOME_TEAM_ID", "VISITOR_TEAM_ID")
-PREFIX = "season-"
-
-
-def _name(season: int) -> str:
-    return f"{PREFIX}{season}"
-
-
-def _arrivals(joined: DataFrame, seasons: list[int], store: Workspace) -> DataFrame:
-    """The rows of new seasons in one folder per season, so that each is read without the others."""
-    path = store.path("arrivals")
-    (joined.where(F.col("SEASON").isin(seasons)).withColumn("_arrival", F.col("SEASON"))
-     .write.mode("overwrite").partitionBy("_arrival").parquet(path))
-    return store.spark.read.parquet(path)
 
 
 def grow(store: Workspace, joined: DataFrame, seed: int = SEED, p: float = HOLDOUT_SHARE) -> DataFrame:
-    """Add the seasons of ``joined`` that ``store`` lacks, in ascending order, and return all stored rows.
+    """Add the seasons of ``joined`` that ``store`` lacks and return all stored rows.
 
     A season's rows get the nested stratified split.  A holdout row is ``validation`` if its
     home team played at home, and its visitor away, among the train and test rows of this or
     an earlier season; else it is ``returned``, for good.
     """
-    spark = store.spark
-    stored = [int(name.removeprefix(PREFIX)) for name in complete_tables(spark, store.path("rows"))]
-    seasons = sorted(r.SEASON for r in joined.select("SEASON").distinct().collect())  # one value per season
-    new = [s for s in seasons if s not in stored]
-    arrivals = _arrivals(joined, new, store) if new else None
-
-    def split(season: int) -> DataFrame:
-        steps = Workspace(spark, store.path(f"steps/{_name(season)}"))
-        rows = arrivals.where(F.col("_arrival") == season).drop("_arrival")
-        sets = steps.write(nested_split(rows, TARGET, ROW_KEY, p, p, seed, materialize=steps.write), "sets")
-        store.write(sets.where("set <> 'holdout'").select("SEASON", *TEAM_COLUMNS).distinct(), f"teams/{_name(season)}")
-        return sets
-
-    for season in new:
-        sets = split(season)
-        teams = [store.path(f"teams/{_name(s)}") for s in {*stored, *new} if s <= season]
-        store.write(coverage_labels(sets, COVERAGE_KEYS, rest=spark.read.parquet(*teams)).drop("set"), f"rows/{_name(season)}")
-    done = [store.path(f"rows/{n}") for n in complete_tables(spark, store.path("rows"))]
-    return spark.read.parquet(*done) if done else joined.withColumn("split", F.lit(None).cast("string"))
+    read, done = store.spark.read.parquet, complete_tables(store.spark, store.path("rows"))
+    new = joined
+    if done:
+        stored = read(*(store.path(f"rows/{n}") for n in done)).select("SEASON").distinct().collect()  # one value per season
+        new = joined.where(~F.col("SEASON").isin([r.SEASON for r in stored]))
+    if not new.isEmpty():
+        name = f"arrival-{len(done):06d}"
+        steps = Workspace(store.spark, store.path(f"steps/{name}"))
+        sets = nested_split(new, TARGET, ROW_KEY, p, p, seed, materialize=steps.write, group="SEASON")
+        store.write(sets.where("set <> 'holdout'").select("SEASON", *TEAM_COLUMNS).distinct(), f"teams/{name}")
+        done.append(name)
+        teams = read(*(store.path(f"teams/{n}") for n in done))
+        store.write(coverage_labels(sets, COVERAGE_KEYS, rest=teams, since="SEASON").drop("set"), f"rows/{name}")
+    return read(*(store.path(f"rows/{n}") for n in done)) if done else joined.withColumn("split", F.lit(None).cast("string"))
 
 
 def grow_working_set(spark: SparkSession, data_dir: str, store: Workspace | None = None) -> DataFrame:

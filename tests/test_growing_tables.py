@@ -12,7 +12,7 @@ from effectlab.operators.rolling import rolling_windows
 from effectlab.plans.growth import grow, grow_working_set
 from effectlab.plans.trends import rolling_profile
 from effectlab.plans.working_set import label_rows, stored_joined_rows
-from effectlab.session import Workspace
+from effectlab.session import Workspace, complete_tables
 from effectlab.sources.readers import read_source
 
 
@@ -47,6 +47,12 @@ def test_labels_equal_a_loop_over_the_seasons(spark, sf001):
         assert Counter((r.row_key, r.split) for r in labelled.where(F.col("SEASON") == season).collect()) == want
 
 
+def test_seasons_that_arrive_together_are_stored_together(spark, sf001):
+    store = Workspace.fresh(spark, "together-test")
+    grow(store, stored_joined_rows(spark, sf001))
+    assert len(complete_tables(spark, store.path("rows"))) == 1
+
+
 def test_growing_from_nothing(spark, sf001):
     assert grow(Workspace.fresh(spark, "grow-none"), stored_joined_rows(spark, sf001).limit(0)).count() == 0
 
