@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from effectlab.functions.columns import fill_missing, rmse
 from effectlab.operators.effects import (EffectsFit, Stage, attach_effects, counted_rows, effect_rows, fit_effects, fit_mean,
                                         prediction_array, stage_prediction)
-from effectlab.plans.working_set import TARGET, WorkingSet, build_working_set, cohort_predicate
+from effectlab.plans.working_set import TARGET, WorkingSet, build_model_set, cohort_predicate
 from effectlab.session import Workspace, file_signature, literal_rows
 from effectlab.sources.readers import source_path
 
@@ -74,12 +74,12 @@ def mean_baseline_of(ws: WorkingSet) -> DataFrame:
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training mean of the spread as the prediction for every test row, and its error."""
-    return mean_baseline_of(build_working_set(spark, data_dir))
+    return mean_baseline_of(build_model_set(spark, data_dir))
 
 
 def group_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage-one effect table: mean residual about the training mean per home-win value."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit = fit_on_training_rows(ws, ["HOME_TEAM_WINS"], name="group_effect")
     return fit.tables[0].select(F.col("_k").alias("HOME_TEAM_WINS"), F.col("effect")[0].alias("effect"),
                                 F.col("n").cast("long").alias("n"))
@@ -87,7 +87,7 @@ def group_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shrunk_effect(spark: SparkSession, data_dir: str, penalty: float = 3.0) -> DataFrame:
     """Shrunken field-goal-spread effects after a shrunken home-win stage."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit = fit_on_training_rows(ws, ["HOME_TEAM_WINS", "FG_PCT_spread"], (penalty,), name="shrunk_effect")
     return fit.tables[1].select(F.col("_k").alias("FG_PCT_spread"), F.col("effect")[0].alias("effect"),
                                 F.col("n").cast("long").alias("n"))
@@ -110,7 +110,7 @@ def stored_team_model(spark: SparkSession, data_dir: str) -> EffectsFit:
 
     A stopped fit resumes from its last finished stage.
     """
-    return fit_team_model(build_working_set(spark, data_dir), store=model_store(spark, data_dir))
+    return fit_team_model(build_model_set(spark, data_dir), store=model_store(spark, data_dir))
 
 
 def fit_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def fit_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-stage model as rows of (stage, key, effect, n), stage 0 holding the mean."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     return effect_rows(fit_team_model(ws))
 
 
@@ -139,7 +139,7 @@ def effects_predict_of(ws: WorkingSet, fit: EffectsFit | None = None) -> DataFra
 
 def effects_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored by the six-stage model; an unseen key falls back to the mean."""
-    return effects_predict_of(build_working_set(spark, data_dir))
+    return effects_predict_of(build_model_set(spark, data_dir))
 
 
 def rmse_of_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def rmse_of_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's effect at every stage key; null where the key was not seen in training."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit = fit_team_model(ws)
     attached = attach_effects(ws.test.select("row_key", *STAGE_KEYS), fit, range(6))
     return attached.select("row_key", *[F.col(f"_b{j}")[0].alias(f"b{j + 1}") for j in range(6)])
@@ -157,7 +157,7 @@ def effect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1-2 predictions where an unseen key gave null, with nulls replaced by the mean."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit = fit_team_model(ws)
     scored = score_rows(ws.test.select("row_key", *STAGE_KEYS, TARGET), fit, [0, 1], on_unseen="null")
     return scored.select("row_key", TARGET, fill_missing("prediction", fit.mu).alias("prediction"))
@@ -165,7 +165,7 @@ def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-stage predictions where an unseen key adds nothing instead of discarding the rest."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit = fit_team_model(ws)
     scored = score_rows(ws.test.select("row_key", *STAGE_KEYS, TARGET), fit, range(6), on_unseen="zero")
     return scored.select("row_key", TARGET, "prediction")
@@ -190,13 +190,13 @@ def ladder(test: DataFrame, fit: EffectsFit, n_stages: int = 6) -> DataFrame:
 
 def effects_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the mean-only model and of each prefix of the six stages."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     return ladder(ws.test, fit_team_model(ws))
 
 
 def rounded_key_effects(spark: SparkSession, data_dir: str, decimals: int = 3) -> DataFrame:
     """As the ladder, with rate spreads rounded (half away from zero) before grouping."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     rounded = {k: F.round(F.col(k), decimals) for k in RATE_KEYS}
     test = ws.test.withColumns(rounded)
     fit = fit_on_training_rows(ws, team_stages(), name="rounded_effects", rounded=rounded)
@@ -205,7 +205,7 @@ def rounded_key_effects(spark: SparkSession, data_dir: str, decimals: int = 3) -
 
 def unseen_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage key, test rows whose key value never occurs in the training rows."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     parts = []
     for key, where in [(k, None) for k in STAGE_KEYS] + [(COHORT_KEY, cohort_predicate())]:
         train = ws.train if where is None else ws.train.where(where)
@@ -236,12 +236,12 @@ def cohort_effect_of(ws: WorkingSet, fit: EffectsFit | None = None) -> DataFrame
 
 def cohort_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error on the test cohort of the six stages plus a player-points stage."""
-    return cohort_effect_of(build_working_set(spark, data_dir))
+    return cohort_effect_of(build_model_set(spark, data_dir))
 
 
 def regularized_fit(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
     """All seven stages shrunk with one penalty, residuals using the shrunken earlier stages."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit = fit_on_training_rows(ws, seven_stages(), (penalty,), name="regularized")
     return effect_rows(fit)
 
@@ -261,7 +261,7 @@ def sweep_of(ws: WorkingSet, penalties: Sequence[float] = PENALTY_GRID) -> DataF
 
 def penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort test error of the seven-stage shrunken model for penalties 0 to 3."""
-    return sweep_of(build_working_set(spark, data_dir))
+    return sweep_of(build_model_set(spark, data_dir))
 
 
 def best_of(sweep: DataFrame) -> DataFrame:
@@ -294,13 +294,13 @@ def final_validation_of(ws: WorkingSet, penalty: float | None, fit: EffectsFit |
 
 def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error of the six-stage model offset by the chosen penalty."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     return final_validation_of(ws, _chosen_penalty(best_of(sweep_of(ws))))
 
 
 def final_validation_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error of the six stages refitted with the chosen penalty."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     penalty = _chosen_penalty(best_of(sweep_of(ws)))
     if penalty is None:
         return literal_rows(spark, [], "lambda double, rmse double, n long")
@@ -312,7 +312,7 @@ def final_validation_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep, choose and validate; the error curve and the chosen penalty are stored."""
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     store = Workspace.fresh(spark, "tuning")
     sweep = store.write(sweep_of(ws), "curve")
     best = store.write(best_of(sweep), "chosen")
