@@ -25,7 +25,7 @@ from effectlab.operators.regression import (coefficient_rows, glm_gaussian, gram
                                             linear_prediction, solve_gram)
 from effectlab.operators.smooth import DECIMALS, additive_prediction, backfit, fit_additive_loess
 from effectlab.operators.svr import fit_linear_svr, fit_linear_svr_groups
-from effectlab.plans.working_set import TARGET, build_working_set
+from effectlab.plans.working_set import TARGET, build_model_set
 from effectlab.session import Workspace, literal_rows
 from effectlab.sources.readers import read_source
 
@@ -43,7 +43,7 @@ def training_games(spark: SparkSession, data_dir: str, workspace: Workspace | No
 
 
 def _test_rows(spark: SparkSession, data_dir: str, ws=None) -> DataFrame:
-    ws = ws or build_working_set(spark, data_dir)
+    ws = ws or build_model_set(spark, data_dir)
     return ws.test.select("row_key", "GAME_ID", *FEATURES, TARGET)
 
 
@@ -327,7 +327,7 @@ def bootstrap_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_library_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of each library-style regressor trained on all complete games."""
-    working = build_working_set(spark, data_dir)
+    working = build_model_set(spark, data_dir)
     games = training_games(spark, data_dir)
     beta_lm = least_squares(games, FEATURES, TARGET)
     beta_glm = glm_gaussian(games, FEATURES, TARGET)
