@@ -14,7 +14,7 @@ from effectlab.operators.effects import attach_effects, stage_prediction
 from effectlab.operators.regression import glm_gaussian, least_squares
 from effectlab.plans import effects_report as er
 from effectlab.plans import library_models as lm
-from effectlab.plans.working_set import TARGET, build_working_set, cohort_predicate
+from effectlab.plans.working_set import TARGET, build_model_set, cohort_predicate
 from effectlab.session import Workspace
 
 #: Steps of the leaderboard, by its numbers.
@@ -32,7 +32,7 @@ def errors_per_game(rows: DataFrame, predictions: dict[int, Column]) -> DataFram
 
 
 def _step_errors(spark: SparkSession, data_dir: str, own: Workspace) -> DataFrame:
-    ws = build_working_set(spark, data_dir)
+    ws = build_model_set(spark, data_dir)
     fit, games = er.fit_team_model(ws), lm.training_games(spark, data_dir, own)
     predictions = {stages + 1: stage_prediction(fit, range(stages))[0] for stages in range(7)}
     for step, model in ((10, least_squares), (11, glm_gaussian)):
