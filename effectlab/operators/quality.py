@@ -93,7 +93,8 @@ def box_score_mismatches(games: DataFrame, details: DataFrame,
                  *[F.col(f"{m}_home").alias(m) for m in measures]),
         F.struct(F.lit("away").alias("side"), F.col("VISITOR_TEAM_ID").alias("TEAM_ID"),
                  *[F.col(f"{m}_away").alias(m) for m in measures]))).alias("s")).select("GAME_ID", "s.*")
-    players = _distinct_lines(details, ("GAME_ID", "TEAM_ID", "PLAYER_ID", *measures))
+    compared = ("GAME_ID", "TEAM_ID", "PLAYER_ID", *measures)
+    players = _distinct_lines(details, [c for c in compared if c in details.columns])
     sums = players.groupBy("GAME_ID", "TEAM_ID").agg(
         *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"_sum_{m}") for m in measures])
     with_players = details.select(F.col("GAME_ID").alias("_g")).distinct()
